@@ -49,3 +49,34 @@ def copy_dataset(
     check_disjoint(spark, src, dst)
     df = spark.read.format(fmt).options(**(read_options or {})).load(src)
     df.write.format(fmt).options(**(write_options or {})).mode("overwrite").save(dst)
+
+
+def run_daily(
+    spark: SparkSession,
+    raw_root: str,
+    work_root: str,
+    published_dir: str,
+    columns: list[str],
+    weights: list[int],
+    *,
+    duplicates: str = "first",
+):
+    """Stage raw extracts, split them in working storage, then publish the chunks.
+
+    Steps run in order and any error propagates, so nothing is published
+    unless staging and splitting both succeeded; the previous publication is
+    then replaced whole. Returns the split's result (plan and rows written).
+    """
+    from chunkwise.plans.convert import csv_to_parquet_chunks
+    from chunkwise.plans.split_plan import check_weights
+    from chunkwise.sources.files import copy_files
+
+    check_weights(weights)
+    staged = f"{work_root.rstrip('/')}/raw"
+    chunks = f"{work_root.rstrip('/')}/chunks"
+    copy_files(spark, raw_root, staged)
+    result = csv_to_parquet_chunks(
+        spark, staged, chunks, f"{work_root.rstrip('/')}/scratch", columns, weights, duplicates=duplicates
+    )
+    publish_chunks(spark, chunks, published_dir)
+    return result

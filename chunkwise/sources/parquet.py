@@ -32,8 +32,8 @@ def write_chunks(df: DataFrame, path: str, k: int, chunk_col: str = "chunk_id")
 
     Returns the rows written per chunk 1..k, counted by the same pass that
     writes. Chunks without rows get no directory. If no row is written at all
-    the result is an empty, unpartitioned dataset that still has the schema, so
-    it reads back as zero rows instead of failing.
+    the result is an empty, unpartitioned dataset that keeps the data columns,
+    so it reads back as zero rows instead of failing.
     """
     obs = Observation("chunk_rows")
     counted = df.observe(
@@ -49,7 +49,8 @@ def write_chunks(df: DataFrame, path: str, k: int, chunk_col: str = "chunk_id")
     )
     stats = obs.get
     if int(stats["total"]) == 0:
-        write_empty(df.sparkSession, df.schema, path)
+        data_fields = [f for f in df.schema.fields if f.name != chunk_col]
+        write_empty(df.sparkSession, T.StructType(data_fields), path)
     return {i: int(stats[f"c{i}"]) for i in range(1, k + 1)}
 
 

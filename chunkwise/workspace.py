@@ -54,3 +54,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath))
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle a module's functions by value when Spark sends them to Python workers.
+
+    Code that runs inside tasks (file parsing, file copies) then works even
+    where the library is not installed on the executors.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

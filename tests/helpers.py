@@ -1,5 +1,6 @@
 """Comparison helpers shared by the tests."""
 
+import datetime
 import math
 
 import duckdb
@@ -11,6 +12,8 @@ def canon(rows):
     def cell(v):
         if v is None:
             return (0, "")
+        if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         if isinstance(v, float):
             return (1, "nan" if math.isnan(v) else repr(v))
         if isinstance(v, (list, tuple)):
