@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CODECS = ("none", "uncompressed", "snappy", "gzip", "zstd", "lz4")
+CODECS = ("none", "uncompressed", "snappy", "gzip", "zstd", "lz4", "lz4_raw")
+# "lz4" means Parquet's standard LZ4 block codec; Spark's own "lz4" writes the
+# deprecated Hadoop-framed variant that other Parquet readers cannot decode.
+_SPARK_CODEC = {"lz4": "lz4_raw"}
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +26,7 @@ def overwrite_parquet(df: DataFrame, path: str, *, codec: str | None = None) ->
     if codec is not None:
         if codec not in CODECS:
             raise ValueError(f"unknown Parquet codec {codec!r}; use one of {CODECS}")
-        writer = writer.option("compression", codec)
+        writer = writer.option("compression", _SPARK_CODEC.get(codec, codec))
     writer.parquet(path)
 
 
