@@ -30,7 +30,7 @@ def test_roundtrip_edge_values(spark, tmp_path):
     assert back == expected
 
 
-@pytest.mark.parametrize("codec, name", [("none", "UNCOMPRESSED"), ("snappy", "SNAPPY"), ("gzip", "GZIP"), ("zstd", "ZSTD"), ("lz4", "LZ4_RAW")])
+@pytest.mark.parametrize("codec, name", [("none", "UNCOMPRESSED"), ("snappy", "SNAPPY"), ("gzip", "GZIP"), ("zstd", "ZSTD"), ("lz4", "LZ4")])
 def test_parquet_codec(spark, sf001, tmp_path, codec, name):
     out = str(tmp_path / codec)
     back = D.write_with_codec(spark, sf001, codec, out)
