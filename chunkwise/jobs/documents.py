@@ -37,7 +37,8 @@ p AS (SELECT *, row_number() OVER (ORDER BY l_orderkey NULLS FIRST, l_linenumber
         l_tax NULLS FIRST, l_returnflag NULLS FIRST, l_linestatus NULLS FIRST, l_shipdate NULLS FIRST) - 1 AS pos
       FROM lineitem),
 k AS (SELECT l_orderkey, (SELECT max(chunk_id) FROM starts WHERE lo <= pos) AS chunk_id FROM p),
-f AS (SELECT min(pos) AS pos FROM p GROUP BY ALL EXCLUDE (pos)),
+f AS (SELECT min(pos) AS pos FROM p GROUP BY l_orderkey, l_partkey, l_suppkey, l_linenumber, l_quantity,
+      l_extendedprice, l_discount, l_tax, l_returnflag, l_linestatus, l_shipdate),
 fc AS (SELECT (SELECT max(chunk_id) FROM starts WHERE lo <= f.pos) AS chunk_id FROM f),
 keep AS (SELECT chunk_id, count(*) AS n_rows_keep, min(l_orderkey) AS first_orderkey, max(l_orderkey) AS last_orderkey
          FROM k GROUP BY chunk_id),
