@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from chunkwise.jobs.common import DEFAULT_WEIGHTS, read_table
 from chunkwise.operators.duplicates import first_by_value
-from chunkwise.operators.position import with_positions
 from chunkwise.plans.split import split_positioned
-from chunkwise.sources.csv_io import FILE_ORDER_COLUMNS, read_csv, read_csv_in_file_order, write_csv
+from chunkwise.sources.csv_io import (
+    FILE_ORDER_COLUMNS,
+    read_csv,
+    read_csv_in_file_order,
+    scan_order_positions,
+    write_csv,
+)
 from chunkwise.sources.parquet import overwrite_parquet
 from chunkwise.workspace import fresh_dir
 
@@ -80,7 +85,7 @@ def csv_chunks_by_file_order(
     """
     rows = read_csv_in_file_order(spark, csv_dir)
     cols = [c for c in rows.columns if c not in FILE_ORDER_COLUMNS]
-    positioned = with_positions(rows, [F.col(c).asc() for c in FILE_ORDER_COLUMNS], fresh_dir(spark, "csv-order"))
+    positioned = scan_order_positions(rows, fresh_dir(spark, "csv-order"))
     keep = split_positioned(
         positioned.frame, positioned.n_rows, weights, cols, fresh_dir(spark, "csv-chunks-keep"), duplicates="keep"
     )
