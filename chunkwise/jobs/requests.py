@@ -22,6 +22,7 @@ from chunkwise.operators.position import (
     source_row_ids,
     source_row_order,
     text_order,
+    top_rows,
     with_positions,
 )
 from chunkwise.operators.relational import anti_join_null_safe, except_distinct, null_profile, unmatched_codes
@@ -188,14 +189,14 @@ def row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """The first ``n`` rows in the row order, repeats included.
 
-    A top-``n`` sort for small ``n`` (each task keeps ``n`` rows, one task
-    merges them); exact positions otherwise, so no task ever sorts the table.
+    A two-level top-``n`` for small ``n`` (at most ``n`` rows per group reach
+    the merge); exact positions otherwise, so no task ever sorts the table.
     """
     if n < 0:
         raise ValueError("n must be >= 0")
     df = requests(spark, data_dir)
     if n <= TOP_N_LIMIT:
-        return df.orderBy(*text_order(df.columns)).limit(n)
+        return top_rows(df, text_order(df.columns), n)
     positioned, cols = positioned_requests(spark, data_dir)
     return positioned.frame.where(F.col("pos") < n).select(*cols)
 

@@ -40,11 +40,14 @@ def source_row_ids(df: DataFrame) -> DataFrame:
 
     They make every row distinct, so they serve as the final tie-breaker of an
     order: identical copies then get consecutive positions but can still be
-    spread over several partitions.
+    spread over several partitions. The file is kept as a 64-bit hash of its
+    path, which keeps the sort key and the staged table narrow; two files
+    whose hashes collided would only leave some copies tied, in which case
+    they still get consecutive positions.
     """
     return df.select(
         "*",
-        F.col("_metadata.file_path").alias("_src_file"),
+        F.xxhash64(F.col("_metadata.file_path")).alias("_src_file"),
         F.col("_metadata.row_index").alias("_src_row"),
     )
 
@@ -161,3 +164,21 @@ def with_running_offsets(
         .drop(PART, SEQ, BASE)
     )
     return Positioned(frame, running)
+
+
+def top_rows(df: DataFrame, order_by: Sequence[Column], n: int, groups: int | None = None) -> DataFrame:
+    """The first ``n`` rows along ``order_by`` (a top-n report), merged in two levels.
+
+    A plain ``orderBy().limit(n)`` sends ``n`` rows from every input partition
+    to one task. Here each map task tags its rows with a group (its partition
+    number modulo ``groups``) and a ranked window limited to ``n`` keeps only
+    ``n`` rows per group, before the shuffle as well as after it; the final
+    merge sees ``groups * n`` rows.
+    """
+    if n < 0:
+        raise ValueError("n must be >= 0")
+    spark = df.sparkSession
+    g = groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.withColumn("_grp", F.spark_partition_id() % F.lit(max(1, g)))
+    ranked = tagged.withColumn("_rank", F.row_number().over(Window.partitionBy("_grp").orderBy(*order_by)))
+    return ranked.where(F.col("_rank") <= n).drop("_grp", "_rank").orderBy(*order_by).limit(n)
