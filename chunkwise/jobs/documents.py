@@ -18,7 +18,7 @@ from chunkwise.sources.csv_io import (
     write_csv,
 )
 from chunkwise.sources.parquet import overwrite_parquet
-from chunkwise.workspace import fresh_dir
+from chunkwise.workspace import fresh_dir, remove_staged
 
 # Reference SQL (DuckDB): each distinct text with its first document and copies.
 FIRST_TEXT_OCCURRENCE_SQL = (
@@ -85,13 +85,15 @@ def csv_chunks_by_file_order(
     """
     rows = read_csv_in_file_order(spark, csv_dir)
     cols = [c for c in rows.columns if c not in FILE_ORDER_COLUMNS]
-    positioned = scan_order_positions(rows, fresh_dir(spark, "csv-order"))
+    work = fresh_dir(spark, "csv-order")
+    positioned = scan_order_positions(rows, work)
     keep = split_positioned(
         positioned.frame, positioned.n_rows, weights, cols, fresh_dir(spark, "csv-chunks-keep"), duplicates="keep"
     )
     first = split_positioned(
         positioned.frame, positioned.n_rows, weights, cols, fresh_dir(spark, "csv-chunks-first"), duplicates="first"
     )
+    remove_staged(spark, work)
     keys = keep.read(spark).groupBy("chunk_id").agg(
         F.min(F.col(key).cast("long")).alias(f"first_{key_label}"),
         F.max(F.col(key).cast("long")).alias(f"last_{key_label}"),

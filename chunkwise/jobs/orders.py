@@ -16,7 +16,7 @@ from chunkwise.plans.pipeline import publish_chunks
 from chunkwise.plans.split import SplitResult, chunk_labels, chunk_summary, split_table
 from chunkwise.plans.split_plan import seeded_weights
 from chunkwise.sources.parquet import read_chunk, read_chunks
-from chunkwise.workspace import fresh_dir
+from chunkwise.workspace import fresh_dir, remove_staged
 
 # Chunk sizes and key ranges of the five-way orders split, as plain SQL over a view ``orders``.
 CHUNK_KEY_RANGES_SQL = """
@@ -43,14 +43,17 @@ def split_orders(
 ) -> SplitResult:
     """Split ``orders`` by ``o_orderkey`` into weighted chunks, written once."""
     orders = read_table(spark, data_dir, "orders")
-    return split_table(
+    work = fresh_dir(spark, "orders-order")
+    result = split_table(
         orders,
         weights,
         [F.col("o_orderkey").asc()],
         out_dir or fresh_dir(spark, "orders-chunks"),
-        fresh_dir(spark, "orders-order"),
+        work,
         duplicates="keep",
     )
+    remove_staged(spark, work)
+    return result
 
 
 def chunk_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from chunkwise.operators.position import (
 from chunkwise.operators.relational import anti_join_null_safe, except_distinct, null_profile, unmatched_codes
 from chunkwise.plans.split import SplitResult, split_positioned
 from chunkwise.plans.split_plan import chunk_bounds, chunk_of, plan_split, seeded_weights
-from chunkwise.workspace import fresh_dir
+from chunkwise.workspace import fresh_dir, remove_staged
 
 TABLE = "service_requests"
 # The table's columns, in order; used only by the reference SQL below.
@@ -157,13 +157,15 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
 
 
-def positioned_requests(spark: SparkSession, data_dir: str, key_first: Sequence[str] = ()) -> tuple[Positioned, list[str]]:
+def positioned_requests(
+    spark: SparkSession, data_dir: str, key_first: Sequence[str] = (), work_dir: str | None = None
+) -> tuple[Positioned, list[str]]:
     """service_requests with exact positions; ``key_first`` columns lead the order."""
     df = requests(spark, data_dir)
     cols = df.columns
     lead = list(key_first)
     order = text_order(lead + [c for c in cols if c not in lead]) + source_row_order()
-    positioned = with_positions(source_row_ids(df), order, fresh_dir(spark, "requests-order"))
+    positioned = with_positions(source_row_ids(df), order, work_dir or fresh_dir(spark, "requests-order"))
     return positioned, cols
 
 
@@ -232,11 +234,14 @@ def split_requests(
     duplicates: str = "first",
 ) -> SplitResult:
     """Split service_requests into weighted chunks along the row order, written once."""
-    positioned, cols = positioned_requests(spark, data_dir)
-    return split_positioned(
+    work = fresh_dir(spark, "requests-order")
+    positioned, cols = positioned_requests(spark, data_dir, work_dir=work)
+    result = split_positioned(
         positioned.frame, positioned.n_rows, weights, cols, fresh_dir(spark, "requests-chunks"),
         duplicates=duplicates,
     )
+    remove_staged(spark, work)
+    return result
 
 
 def split_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

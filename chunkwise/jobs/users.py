@@ -13,7 +13,7 @@ from chunkwise.jobs.common import DEFAULT_WEIGHTS, read_table, table_path
 from chunkwise.operators.position import source_row_ids, source_row_order, with_positions
 from chunkwise.plans.pipeline import copy_dataset
 from chunkwise.plans.split_plan import check_weights, chunk_lows, chunk_of
-from chunkwise.workspace import fresh_dir, qualify
+from chunkwise.workspace import fresh_dir, qualify, remove_staged
 
 TABLE = "user_records"
 
@@ -105,7 +105,8 @@ def split_each_dataset(
         F.col("age").asc_nulls_first(),
         F.col("salary").asc_nulls_first(),
     ] + source_row_order()
-    positioned = with_positions(source_row_ids(df), order, fresh_dir(spark, "users-order"))
+    work = fresh_dir(spark, "users-order")
+    positioned = with_positions(source_row_ids(df), order, work)
     frame = positioned.frame
     starts = frame.groupBy("dataset").agg(F.min("pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     firsts = frame.groupBy(*cols).agg(F.min("pos").alias("pos"))
@@ -120,6 +121,7 @@ def split_each_dataset(
         .partitionBy("dataset", "chunk_id")
         .parquet(dest)
     )
+    remove_staged(spark, work)
     back = spark.read.schema(chunked.schema).parquet(dest)
     return back.groupBy("dataset", "chunk_id").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -67,3 +67,15 @@ def ship_with_tasks(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a staged folder that the calling job created itself in this run.
+
+    Only for folders from :func:`fresh_dir` made by the same job, once nothing
+    it returns still reads them; never for paths passed in by a caller.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(jpath, True)
