@@ -2,8 +2,9 @@
 
 ``landed_files`` holds one row per landed file: ``file_id``, ``path`` (such
 as ``raw/requests/yyyy/MM/dd/extract_N.csv``), ``landed_at`` and the whole
-``content``. These jobs read only what they need from each file (the first
-line, a digest) inside Spark, without parsing the records.
+``content``. The audits read only what they need from each file (the first
+line, a digest, the path) inside Spark; the quality summary also parses each
+file once in a task.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_names(content: Column) -> Column:
     """Names in the first line of ``content``: no byte order mark, no trailing CR, split on commas."""
     first = F.substring_index(content, "\n", 1)
-    first = F.regexp_replace(F.regexp_replace(first, "^﻿", ""), "\r$", "")
+    first = F.regexp_replace(F.regexp_replace(first, "^\ufeff", ""), "\r$", "")
     return F.split(first, ",", -1)
 
 
@@ -129,3 +130,45 @@ def late_files(files: DataFrame, min_days: int = 2) -> DataFrame:
 def late_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files that arrived two or more days after their extract day."""
     return late_files(landed_files(spark, data_dir))
+
+
+def landing_summary(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per extract day: files, records, malformed records, broken, empty, re-delivered and late files.
+
+    Each file's content is parsed once in a task (the same reader as the
+    conversion); per-file counts are then one row per file, so the day totals
+    are a small second aggregation. Files whose path names no extract day are
+    counted under a null day.
+    """
+    from chunkwise.sources.landed import GOOD_KINDS, parse_csv_files
+
+    parsed = parse_csv_files(files.select("path", "content"), columns)
+    kind = F.col("kind")
+    per_file = parsed.groupBy("path").agg(
+        F.count_if(kind.isin(GOOD_KINDS)).alias("_records"),
+        F.count_if(kind == "short").alias("_short"),
+        F.count_if(kind == "long").alias("_long"),
+        F.max((kind == "quoting").cast("int")).alias("_broken"),
+    )
+    day = F.try_to_date(F.regexp_extract("path", r"raw/requests/(\d{4}/\d{2}/\d{2})/", 1), "yyyy/MM/dd")
+    landed_day = F.floor(F.unix_timestamp("landed_at") / 86400)
+    epoch_day = F.datediff(F.col("extract_day"), F.lit("1970-01-01").cast("date"))
+    meta = files.select("path", "landed_at", day.alias("extract_day")).withColumn(
+        "_late", F.coalesce((landed_day - epoch_day) >= 2, F.lit(False))
+    )
+    joined = meta.join(per_file, "path", "left")
+    return joined.groupBy("extract_day").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.coalesce(F.sum("_records"), F.lit(0)).cast("long").alias("n_records"),
+        F.coalesce(F.sum("_short"), F.lit(0)).cast("long").alias("n_short"),
+        F.coalesce(F.sum("_long"), F.lit(0)).cast("long").alias("n_long"),
+        F.count_if(F.col("_broken") == 1).alias("n_quoting_files"),
+        F.count_if(F.col("_records").isNull()).alias("n_empty_files"),
+        F.count_if(F.col("path").endswith("_resent.csv")).alias("n_resent"),
+        F.count_if(F.col("_late")).alias("n_late"),
+    )
+
+
+def landing_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of landed extracts per extract day."""
+    return landing_summary(landed_files(spark, data_dir), EXTRACT_COLUMNS)
