@@ -20,16 +20,16 @@ from chunkwise.sources.csv_io import (
 from chunkwise.sources.parquet import overwrite_parquet
 from chunkwise.workspace import fresh_dir, remove_staged
 
-# Reference SQL (DuckDB): each distinct text with its first document and copies.
+# Equivalent SQL (DuckDB): each distinct text with its first document and copies.
 FIRST_TEXT_OCCURRENCE_SQL = (
     "SELECT text, min(doc_id) AS first_doc_id, count(*) AS n_copies FROM documents GROUP BY text"
 )
-# Reference SQL (DuckDB): the documents as text, as a lossless CSV round trip returns them.
+# Equivalent SQL (DuckDB): the documents as text, as a lossless CSV round trip returns them.
 CSV_MULTILINE_ROUNDTRIP_SQL = """
 SELECT doc_id::VARCHAR AS doc_id, nullif(text, '') AS text, nullif(lang, '') AS lang,
        nullif(source, '') AS source, n_chars::VARCHAR AS n_chars
 FROM documents"""
-# Reference SQL (DuckDB): lineitem in export order, split keeping and removing repeats.
+# Equivalent SQL (DuckDB): lineitem in export order, split keeping and removing repeats.
 LINEITEM_CSV_CHUNKS_SQL = """
 WITH w(chunk_id, weight) AS (VALUES (1, 10), (2, 35), (3, 5), (4, 30), (5, 20)),
 n AS (SELECT count(*) AS n FROM lineitem),

@@ -28,7 +28,7 @@ from chunkwise.plans.generate import (
 from chunkwise.sources.parquet import overwrite_parquet, read_chunks
 from chunkwise.workspace import fresh_dir
 
-# Reference SQL (DuckDB) for the first rows of the generator with seed 42, over ``range(10000)``.
+# Equivalent SQL (DuckDB) for the first rows of the generator with seed 42, over ``range(10000)``.
 SYNTHETIC_USERS_10K_SQL = """
 SELECT i AS user_id,
        ['Alice', 'Bob', 'Charlie', 'Diana', 'Eve', 'Frank']

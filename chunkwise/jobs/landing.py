@@ -26,7 +26,7 @@ EXPECTED_HEADER = [
 # Columns read from the extracts: the declared header plus the one extra column some files carry.
 EXTRACT_COLUMNS = EXPECTED_HEADER + ["source_system"]
 
-# Reference SQL (DuckDB) for files arriving two or more days after their extract day.
+# Equivalent SQL (DuckDB) for files arriving two or more days after their extract day.
 LATE_LANDED_FILES_SQL = """
 WITH d AS (
   SELECT file_id, path, landed_at,
@@ -36,7 +36,7 @@ SELECT file_id, path, extract_day, landed_at,
        (date_diff('day', extract_day, (landed_at AT TIME ZONE 'UTC')::DATE))::INTEGER AS days_late
 FROM d WHERE extract_day IS NOT NULL
   AND date_diff('day', extract_day, (landed_at AT TIME ZONE 'UTC')::DATE) >= 2"""
-# Reference SQL (DuckDB) for files whose content repeats an earlier file.
+# Equivalent SQL (DuckDB) for files whose content repeats an earlier file.
 DUPLICATE_LANDED_FILES_SQL = """
 WITH r AS (
   SELECT file_id, path, landed_at, content,

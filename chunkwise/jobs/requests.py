@@ -31,7 +31,7 @@ from chunkwise.plans.split_plan import chunk_bounds, chunk_of, plan_split, seede
 from chunkwise.workspace import fresh_dir, remove_staged
 
 TABLE = "service_requests"
-# The table's columns, in order; used only by the reference SQL below.
+# The table's columns, in order; used only by the equivalent SQL below.
 REQUEST_COLUMNS = [
     "unique_key", "created_date", "closed_date", "agency", "agency_name", "complaint_type",
     "descriptor", "location_type", "incident_zip", "incident_address", "city", "borough",

@@ -17,19 +17,19 @@ from chunkwise.workspace import fresh_dir, qualify, remove_staged
 
 TABLE = "user_records"
 
-# Reference SQL (DuckDB) for the computed columns.
+# Equivalent SQL (DuckDB) for the computed columns.
 ADD_COLUMNS_SQL = """
 SELECT dataset, user_id, name, age, salary,
        round_even(salary::DOUBLE * 100, 0)::BIGINT AS salary_cents,
        dataset || '#' || user_id AS user_key
 FROM user_records"""
-# Reference SQL (DuckDB) for the per-dataset summary.
+# Equivalent SQL (DuckDB) for the per-dataset summary.
 DATASET_ROW_COUNTS_SQL = """
 WITH v AS (SELECT dataset, user_id, name, age, salary, count(*) AS c FROM user_records GROUP BY ALL)
 SELECT dataset, sum(c)::BIGINT AS n_rows, count(*) AS n_distinct_rows, min(user_id) AS min_user_id,
        max(user_id) AS max_user_id, sum(CASE WHEN age IS NULL THEN c ELSE 0 END)::BIGINT AS n_null_age
 FROM v GROUP BY dataset"""
-# Reference SQL (DuckDB) for the per-dataset split without repeats.
+# Equivalent SQL (DuckDB) for the per-dataset split without repeats.
 SPLIT_EACH_DATASET_SQL = """
 WITH w(chunk_id, weight) AS (VALUES (1, 10), (2, 35), (3, 5), (4, 30), (5, 20)),
 n AS (SELECT dataset, count(*) AS n FROM user_records GROUP BY dataset),
