@@ -86,12 +86,15 @@ def csv_chunks_by_file_order(
     rows = read_csv_in_file_order(spark, csv_dir)
     cols = [c for c in rows.columns if c not in FILE_ORDER_COLUMNS]
     work = fresh_dir(spark, "csv-order")
-    positioned = scan_order_positions(rows, work)
+    positioned = scan_order_positions(rows, f"{work}/blocks")
+    # Parse the CSV once more only: stage the positioned rows for both modes.
+    positioned.frame.select(*cols, "pos").write.mode("overwrite").parquet(f"{work}/rows")
+    staged = spark.read.parquet(f"{work}/rows")
     keep = split_positioned(
-        positioned.frame, positioned.n_rows, weights, cols, fresh_dir(spark, "csv-chunks-keep"), duplicates="keep"
+        staged, positioned.n_rows, weights, cols, fresh_dir(spark, "csv-chunks-keep"), duplicates="keep"
     )
     first = split_positioned(
-        positioned.frame, positioned.n_rows, weights, cols, fresh_dir(spark, "csv-chunks-first"), duplicates="first"
+        staged, positioned.n_rows, weights, cols, fresh_dir(spark, "csv-chunks-first"), duplicates="first"
     )
     remove_staged(spark, work)
     keys = keep.read(spark).groupBy("chunk_id").agg(

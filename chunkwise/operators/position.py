@@ -62,10 +62,31 @@ def source_row_order() -> list[Column]:
 
 @dataclass
 class Positioned:
-    """Rows with exact positions, and the number of rows positioned."""
+    """Rows with exact positions, and the number of rows positioned.
+
+    For running offsets, ``n_rows`` is the total weight and ``n_items`` the
+    number of rows of the (small) weighted table.
+    """
 
     frame: DataFrame
     n_rows: int
+    n_items: int = 0
+
+
+# Largest per-file or per-block offset table that is broadcast to every task;
+# beyond it the offsets join the rows through an ordinary shuffle join.
+BROADCAST_OFFSET_ROWS = 200_000
+
+
+def join_offsets(rows: DataFrame, offsets: DataFrame, keys: Sequence[str], n_offsets: int) -> DataFrame:
+    """Join rows to a per-file (or per-block) offset table, broadcast when it is small.
+
+    ``n_offsets`` is the offset table's counted size: at most
+    :data:`BROADCAST_OFFSET_ROWS` rows are broadcast, a larger table is joined
+    with a shuffle instead.
+    """
+    side = F.broadcast(offsets) if n_offsets <= BROADCAST_OFFSET_ROWS else offsets
+    return rows.join(side, list(keys))
 
 
 def _check_names(df: DataFrame, *names: str) -> None:
@@ -146,13 +167,14 @@ def with_running_offsets(
     spark = df.sparkSession
     staged = _staged_sort(df, order_by, work_dir, num_partitions)
     totals = sorted(
-        (r[0], int(r[1] or 0))
-        for r in staged.groupBy(PART).agg(F.sum(weight_col)).collect()
+        (r[0], int(r[1] or 0), int(r[2]))
+        for r in staged.groupBy(PART).agg(F.sum(weight_col), F.count(F.lit(1))).collect()
     )
-    bases, running = [], 0
-    for part, total in totals:
+    bases, running, items = [], 0, 0
+    for part, total, count in totals:
         bases.append((part, running))
         running += total
+        items += count
     offsets = spark.createDataFrame(bases, f"{PART} int, {BASE} long")
     before = Window.partitionBy(PART).orderBy(SEQ).rowsBetween(Window.unboundedPreceding, -1)
     frame = (
@@ -163,7 +185,7 @@ def with_running_offsets(
         )
         .drop(PART, SEQ, BASE)
     )
-    return Positioned(frame, running)
+    return Positioned(frame, running, items)
 
 
 def top_rows(df: DataFrame, order_by: Sequence[Column], n: int, groups: int | None = None) -> DataFrame:
