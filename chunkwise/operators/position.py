@@ -95,6 +95,35 @@ def _check_names(df: DataFrame, *names: str) -> None:
         raise ValueError(f"input already has reserved column(s) {clash}")
 
 
+# Input bytes (as the plan estimates them, compressed on disk) per range partition
+# when the data is too big for the session's shuffle partition count.
+BYTES_PER_RANGE_PARTITION = 128 * 1024 * 1024
+# Upper bound on range partitions chosen from the size estimate.
+MAX_RANGE_PARTITIONS = 500_000
+
+
+def range_partition_count(df: DataFrame) -> int | None:
+    """A range partition count for ``df`` when the session's default is too small.
+
+    Returns ``None`` (keep the session default, which adaptive execution may
+    coalesce) unless the plan's size estimate needs more partitions than
+    ``spark.sql.shuffle.partitions``: range partitions cannot be split later,
+    so they are sized up front.
+    """
+    spark = df.sparkSession
+    try:
+        raw = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = int(raw) if isinstance(raw, int) else int(raw.toString())
+    except Exception:
+        return None
+    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
+    if size >= unknown:
+        return None  # no estimate (e.g. a frame built from local rows)
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(-(-size // BYTES_PER_RANGE_PARTITION), MAX_RANGE_PARTITIONS)
+    return needed if needed > default else None
+
+
 def _staged_sort(
     df: DataFrame, order_by: Sequence[Column], work_dir: str, num_partitions: int | None
 ) -> DataFrame:
@@ -104,6 +133,7 @@ def _staged_sort(
     partition number shifted left 33 bits plus the row's place in it).
     """
     _check_names(df, PART, SEQ, BASE)
+    num_partitions = num_partitions or range_partition_count(df)
     if num_partitions:
         ranged = df.repartitionByRange(num_partitions, *order_by)
     else:

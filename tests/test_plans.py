@@ -50,3 +50,13 @@ def test_chunk_read_prunes_partitions(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(chunk_id" in plan and "(chunk_id" in plan
     assert df.count() == 75
+
+
+def test_range_partitions_sized_from_input(spark, sf01, monkeypatch):
+    from chunkwise.operators import position
+
+    df = spark.read.parquet(os.path.join(sf01, "service_requests.parquet"))
+    assert position.range_partition_count(df) is None  # small input: session default
+    monkeypatch.setattr(position, "BYTES_PER_RANGE_PARTITION", 64 * 1024)
+    n = position.range_partition_count(df)
+    assert n is not None and n > int(spark.conf.get("spark.sql.shuffle.partitions"))
