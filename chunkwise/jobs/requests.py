@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from chunkwise.jobs.common import DEFAULT_SEED, DEFAULT_WEIGHTS, read_table
 from chunkwise.operators.duplicates import bag_difference, first_occurrences, key_versions, repeated_rows
 from chunkwise.operators.position import (
-    SOURCE_ROW_COLUMNS,
     Positioned,
     source_row_ids,
     source_row_order,
@@ -358,6 +357,3 @@ def unknown_agency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     sr = requests(spark, data_dir).select("agency")
     ag = read_table(spark, data_dir, "agencies")
     return unmatched_codes(sr, "agency", ag, "agency_code")
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name != "SOURCE_ROW_COLUMNS"]
