@@ -14,10 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chunkwise.functions import names
+
 
 def first_occurrences(positioned: DataFrame, columns: Sequence[str], pos_col: str = "pos") -> DataFrame:
     """One row per distinct row: its columns, ``first_pos`` and ``n_copies``."""
-    return positioned.groupBy(*columns).agg(
+    return positioned.groupBy(*names.cols(columns)).agg(
         F.min(pos_col).alias("first_pos"), F.count(F.lit(1)).alias("n_copies")
     )
 
@@ -26,7 +28,7 @@ def repeated_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     """Distinct rows with at least two copies, and their ``n_copies``."""
     cols = list(columns) if columns is not None else df.columns
     return (
-        df.groupBy(*cols)
+        df.groupBy(*names.cols(cols))
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
     )
@@ -41,11 +43,11 @@ def bag_difference(
     through one union and one grouped count; there is no join on all columns.
     """
     cols = list(columns) if columns is not None else source.columns
-    tagged = source.select(*cols, F.lit(1).alias("_s"), F.lit(0).alias("_o")).unionByName(
-        output.select(*cols, F.lit(0).alias("_s"), F.lit(1).alias("_o"))
+    tagged = source.select(*names.cols(cols), F.lit(1).alias("_s"), F.lit(0).alias("_o")).unionByName(
+        output.select(*names.cols(cols), F.lit(0).alias("_s"), F.lit(1).alias("_o"))
     )
     return (
-        tagged.groupBy(*cols)
+        tagged.groupBy(*names.cols(cols))
         .agg(F.sum("_s").cast("long").alias("n_source"), F.sum("_o").cast("long").alias("n_output"))
         .where(F.col("n_source") != F.col("n_output"))
     )
@@ -60,9 +62,9 @@ def key_versions(df: DataFrame, key: str, status_col: str, columns: Sequence[str
     most one row per version.
     """
     cols = list(columns) if columns is not None else df.columns
-    versions = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = df.groupBy(*names.cols(cols)).agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        versions.groupBy(key)
+        versions.groupBy(names.col(key))
         .agg(
             F.sum("_copies").cast("long").alias("n_rows"),
             F.count(F.lit(1)).alias("n_versions"),

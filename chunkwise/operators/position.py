@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chunkwise.functions import names
+
 PART = "_part"
 SEQ = "_seq"
 BASE = "_base"
@@ -32,7 +34,7 @@ BASE = "_base"
 
 def text_order(columns: Sequence[str]) -> list[Column]:
     """Ascending order on each column's text, nulls first, in byte order."""
-    return [F.col(c).cast("string").asc_nulls_first() for c in columns]
+    return [names.col(c).cast("string").asc_nulls_first() for c in columns]
 
 
 def source_row_ids(df: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chunkwise.functions import names
+
 
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     """SQL ``EXCEPT DISTINCT``: distinct rows of ``left`` absent from ``right``.
@@ -40,7 +42,7 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     cols = list(columns) if columns is not None else df.columns
     cells = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), names.col(c).cast("string").alias("value")) for c in cols])
         ).alias("cell")
     ).select("cell.*")
     per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))

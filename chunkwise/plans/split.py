@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chunkwise.functions import names
 from chunkwise.functions.labels import chunk_label
 from chunkwise.operators.position import with_positions
 from chunkwise.plans.split_plan import check_weights, chunk_bounds, chunk_of
@@ -83,10 +84,10 @@ def split_positioned(
     lows = [lo for _c, _w, _s, lo, _h in plan]
     cols = list(columns)
     if duplicates == "first":
-        kept = rows.groupBy(*cols).agg(F.min(pos_col).alias(pos_col))
+        kept = rows.groupBy(*names.cols(cols)).agg(F.min(pos_col).alias(pos_col))
     else:
-        kept = rows.select(*cols, pos_col)
-    chunked = kept.select(*cols, chunk_of(F.col(pos_col), lows).alias("chunk_id"))
+        kept = rows.select(*names.cols(cols), pos_col)
+    chunked = kept.select(*names.cols(cols), chunk_of(F.col(pos_col), lows).alias("chunk_id"))
     written = write_chunks(chunked, out_dir, len(plan))
     schema = T.StructType([rows.schema[c] for c in cols])
     return SplitResult(out_dir, schema, n_rows, plan, written)

@@ -48,3 +48,20 @@ def test_seeded_weights():
 def test_plan_frame(spark):
     rows = plan_split(spark, 10, [1, 1, 2]).orderBy("chunk_id").collect()
     assert [(r.chunk_id, r.size, r.lo, r.hi) for r in rows] == [(1, 2, 0, 2), (2, 2, 2, 4), (3, 6, 4, 10)]
+
+
+def test_split_with_dotted_and_spaced_names(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from chunkwise.operators.duplicates import repeated_rows
+    from chunkwise.operators.position import text_order
+    from chunkwise.operators.relational import null_profile
+    from chunkwise.plans.split import split_table
+
+    # Made-up rows for the test, with awkward column names.
+    df = spark.createDataFrame([("a", "1"), ("b", None), ("a", "1"), ("c", "2")], "`a.b` string, `Unique Key` string")
+    result = split_table(df, [1, 1], text_order(df.columns), str(tmp_path / "out"), str(tmp_path / "work"))
+    back = sorted(tuple(r) for r in result.read(spark).collect())
+    assert back == [("a", "1", 1), ("b", None, 2), ("c", "2", 2)]  # positions: a a b c; chunk 2 starts at 2
+    assert repeated_rows(df).count() == 1
+    assert {r.column_name for r in null_profile(df).collect()} == {"a.b", "Unique Key"}
