@@ -3,6 +3,7 @@ import pytest
 from chunkwise.sources.csv_text import header_of, split_records
 
 
+# All CSV texts below are made up for the test, including the deliberately broken ones.
 @pytest.mark.parametrize(
     "text, records",
     [

@@ -31,6 +31,7 @@ def test_header_drift(spark, sf01):
 
 
 def test_header_drift_flags_case_and_spaces(spark):
+    # Made-up landed files for the test.
     df = spark.createDataFrame(
         [(1, "p1", "a,b,c\n1,2,3"), (2, "p2", "﻿A,b, c\r\n"), (3, "p3", "b,a,c,d"), (4, "p4", "")],
         "file_id long, path string, content string",

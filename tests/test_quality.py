@@ -126,6 +126,7 @@ def test_pattern_regex():
 
 
 def test_missing_required_column_fails_load(spark):
+    # A made-up one-column load for the test.
     df = spark.createDataFrame([("1",)], "a string")
     with pytest.raises(Q.MissingRequiredColumns):
         Q.check_required_present(df, [DeclaredColumn("a", "bigint", True), DeclaredColumn("b", "string", True)])
