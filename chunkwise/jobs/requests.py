@@ -146,8 +146,8 @@ FROM service_requests s LEFT JOIN agencies a ON a.agency_code = upper(trim(s.age
 WHERE s.agency IS NULL OR s.agency NOT IN (SELECT agency_code FROM agencies)
 GROUP BY s.agency"""
 
-# Largest n for which head_rows takes a top-n sort instead of full positions.
-TOP_N_LIMIT = 100_000
+# Largest n for which head_rows takes a two-level top-n instead of full positions.
+TOP_N_LIMIT = 10_000
 # Property number that holds a large share of rows, reported by the skewed split.
 HOT_BBL = "4003170022"
 

@@ -220,6 +220,10 @@ def with_running_offsets(
     return Positioned(frame, running, items)
 
 
+# Rows the last merge of a top-n may see; the default group count keeps groups * n below it.
+TOP_MERGE_ROWS = 5_000_000
+
+
 def top_rows(df: DataFrame, order_by: Sequence[Column], n: int, groups: int | None = None) -> DataFrame:
     """The first ``n`` rows along ``order_by`` (a top-n report), merged in two levels.
 
@@ -232,7 +236,7 @@ def top_rows(df: DataFrame, order_by: Sequence[Column], n: int, groups: int | No
     if n < 0:
         raise ValueError("n must be >= 0")
     spark = df.sparkSession
-    g = groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    g = groups or min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, TOP_MERGE_ROWS // max(n, 1)))
     tagged = df.withColumn("_grp", F.spark_partition_id() % F.lit(max(1, g)))
     ranked = tagged.withColumn("_rank", F.row_number().over(Window.partitionBy("_grp").orderBy(*order_by)))
     return ranked.where(F.col("_rank") <= n).drop("_grp", "_rank").orderBy(*order_by).limit(n)
