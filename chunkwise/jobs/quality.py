@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from chunkwise.jobs.common import read_table
 from chunkwise.operators.schema_check import (
     DeclaredColumn,
-    apply_declared,
-    failing_columns,
+    classify,
     failing_values,
+    typed_columns,
     validation_report,
 )
 from chunkwise.sources.parquet import overwrite_parquet
-from chunkwise.workspace import fresh_dir
+from chunkwise.workspace import fresh_dir, remove_staged
 
 REPORT_SCHEMA = (
     "column_name string, status string, declared_type string, n_null bigint, n_bad bigint, n_required_missing bigint"
@@ -70,18 +70,24 @@ def apply_declared_schema(
 ) -> DataFrame:
     """Convert service_requests to its declared types; quarantine the rows that fail.
 
-    Passing rows are written converted; failing rows are written unchanged with
-    the names of their failing columns. Together they are the input. Returns
-    the converted rows read back.
+    Each value is converted once into a staged table; passing rows are then
+    written converted and failing rows unchanged with the names of their
+    failing columns. Together they are the input. Returns the converted rows
+    read back.
     """
     df = read_table(spark, data_dir, "service_requests")
     declared = declared_schema(spark, data_dir, "service_requests")
     out = out_dir or fresh_dir(spark, "typed-requests")
     quarantine = quarantine_dir or fresh_dir(spark, "typed-requests-quarantine")
-    classified = df.withColumn("_failing", failing_columns(df, declared))
-    passing = classified.where(F.size("_failing") == 0)
-    overwrite_parquet(apply_declared(passing, declared), out)
+    work = fresh_dir(spark, "typed-requests-work")
+    classify(df, declared).write.mode("overwrite").parquet(work)  # convert once, read twice
+    classified = spark.read.parquet(work)
+    overwrite_parquet(classified.where(F.size("_failing") == 0).select(*typed_columns(declared)), out)
     overwrite_parquet(
-        classified.where(F.size("_failing") > 0).withColumnRenamed("_failing", "failing_columns"), quarantine
+        classified.where(F.size("_failing") > 0).select(
+            *[F.col(f"`{c}`") for c in df.columns], F.col("_failing").alias("failing_columns")
+        ),
+        quarantine,
     )
+    remove_staged(spark, work)
     return spark.read.parquet(out)

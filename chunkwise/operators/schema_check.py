@@ -68,8 +68,22 @@ def is_missing(value: Column) -> Column:
     return value.isNull() | (F.trim(value) == "")
 
 
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT", "Universal", "Zulu"}
+
+
+def _session_is_utc() -> bool:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
+
+
 def converted(value: Column, col: DeclaredColumn) -> Column:
-    """The value in its declared type; null when missing or when it does not convert."""
+    """The value in its declared type; null when missing or when it does not convert.
+
+    Timestamps are wall-clock times read as UTC: parsed directly when the
+    session time zone is UTC, else re-read with an explicit UTC offset.
+    """
     t = col.spark_type.lower()
     trimmed = F.trim(value)
     if t in ("bigint", "long", "int", "integer", "smallint", "tinyint"):
@@ -81,8 +95,11 @@ def converted(value: Column, col: DeclaredColumn) -> Column:
         if not col.pattern:
             return value.try_cast("timestamp")
         local = F.try_to_timestamp(value, F.lit(col.pattern))
-        wall = F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        as_utc = F.try_to_timestamp(F.concat(wall, F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+        if _session_is_utc():
+            as_utc = local
+        else:
+            wall = F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            as_utc = F.try_to_timestamp(F.concat(wall, F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
         return F.when(value.rlike(pattern_regex(col.pattern)), as_utc)
     if t == "string":
         return value
@@ -151,37 +168,40 @@ def failing_values(df: DataFrame, declared: Sequence[DeclaredColumn]) -> DataFra
     )
 
 
-def failing_columns(df: DataFrame, declared: Sequence[DeclaredColumn]) -> Column:
-    """Names of the columns that make a row fail: required and missing, or not converting."""
+def classify(df: DataFrame, declared: Sequence[DeclaredColumn]) -> DataFrame:
+    """The input columns, each declared column converted once, and the failing names.
+
+    Adds ``_typed_<i>`` (declared column ``i`` in its type, null when missing
+    or unconvertible) and ``_failing`` (names that make the row fail). Every
+    conversion is computed once per row and reused for both the flag and the
+    typed value.
+    """
+    typed = []
+    for i, c in enumerate(declared):
+        t = c.spark_type.lower()
+        target = {"long": "bigint", "integer": "int"}.get(t, t)
+        if c.name not in df.columns:
+            typed.append(F.lit(None).cast(target).alias(f"_typed_{i}"))
+            continue
+        v = F.col(f"`{c.name}`")
+        typed.append(F.when(~is_missing(v), converted(v, c)).cast(target).alias(f"_typed_{i}"))
+    with_typed = df.select("*", *typed)
     flags = []
-    for c in declared:
+    for i, c in enumerate(declared):
         if c.name not in df.columns:
             if c.required:
                 flags.append(F.lit(c.name))
             continue
         v = F.col(f"`{c.name}`")
-        bad = fails(v, c)
+        missing = is_missing(v)
+        bad = (~missing & F.col(f"_typed_{i}").isNull()) if c.spark_type.lower() != "string" else F.lit(False)
         if c.required:
-            bad = bad | is_missing(v)
+            bad = bad | missing
         flags.append(F.when(bad, F.lit(c.name)))
-    if not flags:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*flags), lambda x: x.isNotNull())
-
+    failing = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")
+    return with_typed.withColumn("_failing", failing)
 
-def apply_declared(df: DataFrame, declared: Sequence[DeclaredColumn]) -> DataFrame:
-    """Rows converted to the declared schema, in declared order; missing values null.
 
-    A declared column absent from the data is all null. Callers keep rows whose
-    :func:`failing_columns` is empty.
-    """
-    out = []
-    for c in declared:
-        t = c.spark_type.lower()
-        target = {"long": "bigint", "integer": "int"}.get(t, t)
-        if c.name not in df.columns:
-            out.append(F.lit(None).cast(target).alias(c.name))
-            continue
-        v = F.col(f"`{c.name}`")
-        out.append(F.when(~is_missing(v), converted(v, c)).cast(target).alias(c.name))
-    return df.select(*out)
+def typed_columns(declared: Sequence[DeclaredColumn]) -> list[Column]:
+    """Select the converted columns of :func:`classify` under their declared names."""
+    return [F.col(f"_typed_{i}").alias(c.name) for i, c in enumerate(declared)]

@@ -130,3 +130,19 @@ def test_missing_required_column_fails_load(spark):
     df = spark.createDataFrame([("1",)], "a string")
     with pytest.raises(Q.MissingRequiredColumns):
         Q.check_required_present(df, [DeclaredColumn("a", "bigint", True), DeclaredColumn("b", "string", True)])
+
+
+def test_timestamps_are_utc_wall_clock_in_any_session_zone(spark):
+    from chunkwise.operators.schema_check import converted
+
+    col = DeclaredColumn("t", "timestamp", False, "MM/dd/yyyy hh:mm:ss a")
+    df = spark.createDataFrame([("03/10/2024 02:30:00 PM",), ("13/01/2024 01:00:00 AM",)], "t string")
+    utc = [r.x for r in df.select(F.unix_timestamp(converted(F.col("t"), col)).alias("x")).collect()]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [r.x for r in df.select(F.unix_timestamp(converted(F.col("t"), col)).alias("x")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    expected = int(datetime.datetime(2024, 3, 10, 14, 30, tzinfo=datetime.timezone.utc).timestamp())
+    assert utc == other == [expected, None]
