@@ -21,10 +21,13 @@ def _weights(text: str) -> list[int]:
     return [int(w) for w in text.split(",") if w.strip()]
 
 
-def _columns(text: str | None) -> list[str]:
-    from chunkwise.jobs.landing import EXTRACT_COLUMNS
+def _columns(spark, text: str | None, raw: str) -> list[str]:
+    """Columns named on the command line, else every name in the files' headers."""
+    if text:
+        return [c.strip() for c in text.split(",")]
+    from chunkwise.sources.landed import header_columns, list_csv_files
 
-    return [c.strip() for c in text.split(",")] if text else list(EXTRACT_COLUMNS)
+    return header_columns(list_csv_files(spark, raw))
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -70,20 +73,21 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
-    from pyspark.sql import functions as F
+
+    from chunkwise.functions import names
 
     spark = SparkSession.builder.appName(f"chunkwise-{args.command}").getOrCreate()
     if args.command == "csv-chunks":
         from chunkwise.plans.convert import csv_to_parquet_chunks
 
         result = csv_to_parquet_chunks(
-            spark, args.raw, args.out, args.work, _columns(args.columns), args.weights, duplicates=args.duplicates
+            spark, args.raw, args.out, args.work, _columns(spark, args.columns, args.raw), args.weights, duplicates=args.duplicates
         )
         result.manifest(spark, "chunk").show(len(result.plan), truncate=False)
     elif args.command == "daily":
         from chunkwise.plans.pipeline import run_daily
 
-        result = run_daily(spark, args.raw, args.work, args.published, _columns(args.columns), args.weights)
+        result = run_daily(spark, args.raw, args.work, args.published, _columns(spark, args.columns, args.raw), args.weights)
         result.manifest(spark, "chunk").show(len(result.plan), truncate=False)
     elif args.command == "users":
         from chunkwise.plans.generate import generate_users, write_user_datasets
@@ -97,14 +101,14 @@ def main(argv: list[str] | None = None) -> int:
         from chunkwise.plans.split import split_table
 
         df = spark.read.parquet(args.table)
-        order = [F.col(c.strip()).asc_nulls_first() for c in args.order_by.split(",")]
+        order = [names.col(c.strip()).asc_nulls_first() for c in args.order_by.split(",")]
         result = split_table(df, args.weights, order, args.out, args.work, duplicates=args.duplicates)
         result.manifest(spark, "chunk").show(len(result.plan), truncate=False)
     elif args.command == "ingest":
         from chunkwise.streaming.ingest import ingest_available
 
         ingest_available(
-            spark, args.raw, args.sink, args.checkpoint, _columns(args.columns),
+            spark, args.raw, args.sink, args.checkpoint, _columns(spark, args.columns, args.raw),
             max_files_per_trigger=args.max_files_per_trigger,
         )
     return 0

@@ -18,3 +18,17 @@ def test_users_command(spark, tmp_path):
     out = str(tmp_path / "users")
     assert cli.main(["users", "--rows", "1000", "--seed", "7", "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1000
+
+
+def test_csv_chunks_command_infers_columns(spark, tmp_path):
+    import os as _os
+
+    # Made-up extract files for the test.
+    raw = tmp_path / "raw"
+    _os.makedirs(raw / "d")
+    (raw / "d" / "a.csv").write_text("id,name\n1,ann\n2,bo\n")
+    (raw / "d" / "b.csv").write_text("name,id,extra\ncy,3,x\n")
+    out = str(tmp_path / "out")
+    assert cli.main(["csv-chunks", "--raw", str(raw), "--out", out, "--work", str(tmp_path / "w"), "--weights", "1,2"]) == 0
+    rows = sorted(tuple(r) for r in spark.read.parquet(out).select("id", "name", "extra", "chunk_id").collect())
+    assert rows == [("1", "ann", None, 1), ("2", "bo", None, 2), ("3", "cy", "x", 2)]
