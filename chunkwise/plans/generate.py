@@ -43,14 +43,26 @@ def generate_users(
     *,
     names: Sequence[str] = USER_NAMES,
     num_partitions: int | None = None,
+    salary_type: str = "float",
 ) -> DataFrame:
-    """``n`` users: user_id 0..n-1, name, age 18..60 and salary in whole cents."""
+    """``n`` users: user_id 0..n-1, name, age 18..60 and salary in whole cents.
+
+    ``salary_type`` is ``float`` (32-bit, the stored format; above 131,072 it
+    cannot tell every cent apart) or ``decimal`` (``DECIMAL(8,2)``, exact).
+    """
     uid = F.col("id")
+    cents = random_cents(SALARY_MIN_CENTS, SALARY_MAX_CENTS, seed, uid, "salary")
+    if salary_type == "float":
+        salary = cents_to_float(cents)
+    elif salary_type == "decimal":
+        salary = (cents.cast("decimal(10,0)") / F.lit(100)).cast("decimal(8,2)")
+    else:
+        raise ValueError("salary_type must be 'float' or 'decimal'")
     return id_range(spark, n, num_partitions).select(
         uid.alias("user_id"),
         random_choice(list(names), seed, uid, "name").alias("name"),
         random_int(AGE_MIN, AGE_MAX, seed, uid, "age").alias("age"),
-        cents_to_float(random_cents(SALARY_MIN_CENTS, SALARY_MAX_CENTS, seed, uid, "salary")).alias("salary"),
+        salary.alias("salary"),
     )
 
 

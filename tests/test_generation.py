@@ -113,3 +113,18 @@ def test_exact_cents_on_float(spark):
     df = spark.createDataFrame([(0.125,), (131072.01,), (None,)], "s float")
     got = [r.c for r in df.select(exact_cents(F.col("s")).alias("c")).collect()]
     assert got == [12, 13107202, None]  # 131072.01 is stored as 131072.015625
+
+
+def test_decimal_salaries_are_exact_cents(spark):
+    from decimal import Decimal
+
+    exact = generate_users(spark, 2000, 42, salary_type="decimal")
+    assert dict(exact.dtypes)["salary"] == "decimal(8,2)"
+    floats = generate_users(spark, 2000, 42)
+    pairs = exact.select("user_id", F.col("salary").alias("d")).join(
+        floats.select("user_id", F.col("salary").alias("f")), "user_id"
+    ).collect()
+    assert all(Decimal(30000) <= r.d <= Decimal(150000) for r in pairs)
+    assert all(abs(float(r.d) - r.f) <= 0.008 for r in pairs)  # the float is the nearest 32-bit value
+    with pytest.raises(ValueError):
+        generate_users(spark, 10, 42, salary_type="double")
