@@ -34,7 +34,9 @@ def write_chunks(df: DataFrame, path: str, k: int, chunk_col: str = "chunk_id")
     """Write ``df`` once, partitioned by ``chunk_col``, replacing ``path`` whole.
 
     Returns the rows written per chunk 1..k, counted by the same pass that
-    writes. Chunks without rows get no directory. If no row is written at all
+    writes (one conditional count per chunk in an ``Observation``, which suits
+    chunk counts up to the low thousands). Chunks without rows get no
+    directory. If no row is written at all
     the result is an empty, unpartitioned dataset that keeps the data columns,
     so it reads back as zero rows instead of failing.
     """
