@@ -30,21 +30,26 @@ def overwrite_parquet(df: DataFrame, path: str, *, codec: str | None = None) ->
     writer.parquet(path)
 
 
+# Most chunks whose row counts are observed during the write itself.
+MAX_OBSERVED_CHUNKS = 1000
+
+
 def write_chunks(df: DataFrame, path: str, k: int, chunk_col: str = "chunk_id") -> dict[int, int]:
     """Write ``df`` once, partitioned by ``chunk_col``, replacing ``path`` whole.
 
     Returns the rows written per chunk 1..k, counted by the same pass that
-    writes (one conditional count per chunk in an ``Observation``, which suits
-    chunk counts up to the low thousands). Chunks without rows get no
-    directory. If no row is written at all
+    writes (one conditional count per chunk in an ``Observation``); beyond
+    :data:`MAX_OBSERVED_CHUNKS` chunks the counts come from the written
+    partition column instead. Chunks without rows get no directory. If no row is written at all
     the result is an empty, unpartitioned dataset that keeps the data columns,
     so it reads back as zero rows instead of failing.
     """
+    observed = k if k <= MAX_OBSERVED_CHUNKS else 0
     obs = Observation("chunk_rows")
     counted = df.observe(
         obs,
         F.count(F.lit(1)).alias("total"),
-        *[F.count_if(F.col(chunk_col) == i).alias(f"c{i}") for i in range(1, k + 1)],
+        *[F.count_if(F.col(chunk_col) == i).alias(f"c{i}") for i in range(1, observed + 1)],
     )
     (
         counted.write.mode("overwrite")
@@ -56,7 +61,12 @@ def write_chunks(df: DataFrame, path: str, k: int, chunk_col: str = "chunk_id")
     if int(stats["total"]) == 0:
         data_fields = [f for f in df.schema.fields if f.name != chunk_col]
         write_empty(df.sparkSession, T.StructType(data_fields), path)
-    return {i: int(stats[f"c{i}"]) for i in range(1, k + 1)}
+        return {i: 0 for i in range(1, k + 1)}
+    if observed == k:
+        return {i: int(stats[f"c{i}"]) for i in range(1, k + 1)}
+    # Many chunks: count the written partition column (no data columns are decoded).
+    per_chunk = dict(df.sparkSession.read.parquet(path).groupBy(chunk_col).count().collect())
+    return {i: int(per_chunk.get(i, 0)) for i in range(1, k + 1)}
 
 
 def write_empty(spark: SparkSession, schema: T.StructType, path: str) -> None:

@@ -70,3 +70,16 @@ def test_empty_table_writes_readable_dataset(spark, scratch):
     assert back.columns == ["k", "v", "chunk_id"]
     assert result.written == {1: 0, 2: 0, 3: 0}
     assert list_names(spark, f"{scratch}/out") and not any(n.startswith("chunk_id=") for n in list_names(spark, f"{scratch}/out"))
+
+
+def test_many_chunks_counted_from_the_written_dataset(spark, sf001, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from chunkwise.plans.split import split_table
+    from chunkwise.sources import parquet
+
+    monkeypatch.setattr(parquet, "MAX_OBSERVED_CHUNKS", 3)
+    df = spark.read.parquet(table_path(sf001, "orders"))
+    result = split_table(df, [1] * 7, [F.col("o_orderkey").asc()], f"{scratch}/out", f"{scratch}/work", duplicates="keep")
+    sizes = {c: s for c, _w, s, _lo, _hi in result.plan}
+    assert result.written == sizes and sum(sizes.values()) == 1500
