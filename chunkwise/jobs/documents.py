@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chunkwise.jobs.common import DEFAULT_WEIGHTS, read_table
 from chunkwise.operators.duplicates import first_by_value
-from chunkwise.plans.split import split_positioned
+from chunkwise.plans.split import first_copies_of, split_positioned
 from chunkwise.sources.csv_io import (
     FILE_ORDER_COLUMNS,
     read_csv,
@@ -80,22 +80,19 @@ def csv_chunks_by_file_order(
 ) -> DataFrame:
     """Split a CSV export along file order, keeping and removing repeats, each in one write.
 
-    Per non-empty chunk: rows under both modes and the least and greatest
-    ``key`` (compared as a number) under ``keep``.
+    The export is read twice (block counts, then the keep split); the split
+    without repeats is derived from the written keep chunks. Per non-empty
+    chunk: rows under both modes and the least and greatest ``key`` (compared
+    as a number) under ``keep``.
     """
     rows = read_csv_in_file_order(spark, csv_dir)
     cols = [c for c in rows.columns if c not in FILE_ORDER_COLUMNS]
     work = fresh_dir(spark, "csv-order")
-    positioned = scan_order_positions(rows, f"{work}/blocks")
-    # Parse the CSV once more only: stage the positioned rows for both modes.
-    positioned.frame.select(*cols, "pos").write.mode("overwrite").parquet(f"{work}/rows")
-    staged = spark.read.parquet(f"{work}/rows")
+    positioned = scan_order_positions(rows, work)
     keep = split_positioned(
-        staged, positioned.n_rows, weights, cols, fresh_dir(spark, "csv-chunks-keep"), duplicates="keep"
-    )
-    first = split_positioned(
-        staged, positioned.n_rows, weights, cols, fresh_dir(spark, "csv-chunks-first"), duplicates="first"
+        positioned.frame, positioned.n_rows, weights, cols, fresh_dir(spark, "csv-chunks-keep"), duplicates="keep"
     )
+    first = first_copies_of(keep, spark, fresh_dir(spark, "csv-chunks-first"))
     remove_staged(spark, work)
     keys = keep.read(spark).groupBy("chunk_id").agg(
         F.min(F.col(key).cast("long")).alias(f"first_{key_label}"),

@@ -93,6 +93,19 @@ def split_positioned(
     return SplitResult(out_dir, schema, n_rows, plan, written)
 
 
+def first_copies_of(keep: SplitResult, spark: SparkSession, out_dir: str) -> SplitResult:
+    """The ``"first"`` split derived from a written ``"keep"`` split of the same rows.
+
+    Chunks are consecutive position ranges, so the chunk holding a row's first
+    copy is the smallest chunk any of its copies landed in: one grouped ``min``
+    over the written chunks, with no second pass over positions.
+    """
+    cols = [f.name for f in keep.schema.fields]
+    firsts = keep.read(spark).groupBy(*names.cols(cols)).agg(F.min("chunk_id").alias("chunk_id"))
+    written = write_chunks(firsts, out_dir, len(keep.plan))
+    return SplitResult(out_dir, keep.schema, keep.n_rows, keep.plan, written)
+
+
 def split_table(
     df: DataFrame,
     weights: Sequence[int],

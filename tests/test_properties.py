@@ -74,3 +74,21 @@ def test_split_laws(spark, tmp_path_factory, rows, weights, parts):
             expected_first[(k, v, max(c for c, _w, _s, lo, _h in plan if lo <= p))] += 1
     assert Counter(got_first) == expected_first
     assert sum(first.written.values()) == len(set(rows))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 2)), min_size=1, max_size=30),
+    weights=st.lists(st.integers(1, 9), min_size=1, max_size=5),
+)
+def test_first_copies_from_keep_equal_first_split(spark, tmp_path_factory, rows, weights):
+    from chunkwise.plans.split import first_copies_of
+
+    base = tmp_path_factory.mktemp("firsts")
+    df = spark.createDataFrame(rows, "k string, v int").repartition(3)
+    order = text_order(["k", "v"])
+    keep = split_table(df, weights, order, str(base / "keep"), str(base / "wk"), duplicates="keep")
+    derived = first_copies_of(keep, spark, str(base / "derived"))
+    direct = split_table(df, weights, order, str(base / "first"), str(base / "wf"))
+    assert Counter(tuple(r) for r in derived.read(spark).collect()) == Counter(tuple(r) for r in direct.read(spark).collect())
+    assert derived.written == direct.written
