@@ -35,6 +35,38 @@ FROM placed GROUP BY chunk_id ORDER BY chunk_id
 """
 
 
+
+def _orders_chunks_sql(weights: list[int], table: str = "orders", key: str = "o_orderkey") -> str:
+    values = ", ".join(f"({i + 1}, {w})" for i, w in enumerate(weights))
+    k = len(weights)
+    return f"""
+WITH w(chunk_id, weight) AS (VALUES {values}),
+n AS (SELECT count(*) AS n FROM {table}),
+sizes AS (SELECT chunk_id, CASE WHEN chunk_id < {k}
+                  THEN round_even(weight::DOUBLE / (SELECT sum(weight) FROM w) * (SELECT n FROM n), 0)::BIGINT
+                  ELSE 0 END AS size FROM w),
+starts AS (SELECT chunk_id, least((SELECT n FROM n), coalesce(sum(size) OVER (ORDER BY chunk_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS lo FROM sizes),
+p AS (SELECT *, row_number() OVER (ORDER BY {key}) - 1 AS _pos FROM {table}),
+c AS (SELECT * EXCLUDE (_pos), (SELECT max(chunk_id) FROM starts WHERE lo <= p._pos)::INTEGER AS chunk_id FROM p)"""
+
+
+# Equivalent SQL (DuckDB): labels of the non-empty chunks of the five-way orders split.
+CHUNK_LABEL_SQL = _orders_chunks_sql(DEFAULT_WEIGHTS) + """
+SELECT DISTINCT chunk_id, 'orders_' || chunk_id AS label FROM c"""
+# Equivalent SQL (DuckDB): the orders of chunk 3.
+CHUNK_PARTITION_READ_SQL = _orders_chunks_sql(DEFAULT_WEIGHTS) + """
+SELECT * EXCLUDE (chunk_id) FROM c WHERE chunk_id = 3"""
+# Equivalent SQL (DuckDB): the published orders with their chunk ids.
+PUBLISH_SQL = _orders_chunks_sql(DEFAULT_WEIGHTS) + """
+SELECT * FROM c"""
+# Equivalent SQL (DuckDB): what the destination holds after the three-way rerun.
+SPLIT_RERUN_FEWER_CHUNKS_SQL = _orders_chunks_sql([1, 1, 1]) + """
+SELECT chunk_id, count(*) AS n_rows, min(o_orderkey) AS first_key, max(o_orderkey) AS last_key FROM c GROUP BY chunk_id"""
+# Equivalent SQL (DuckDB): regions in eight equal chunks; empty chunks have no rows.
+SKIP_EMPTY_CHUNKS_SQL = _orders_chunks_sql([1] * 8, "region", "r_regionkey") + """
+SELECT r_regionkey, r_name, chunk_id FROM c"""
+
 def split_orders(
     spark: SparkSession,
     data_dir: str,

@@ -1,9 +1,12 @@
 import duckdb
+import pytest
 
 from chunkwise.jobs import orders
 from chunkwise.jobs.common import table_path
 from chunkwise.workspace import list_names
 
+from helpers import assert_same_rows, duck
+
 
 def test_chunk_key_ranges_sf0001(spark, sf001):
     rows = sorted(tuple(r) for r in orders.chunk_key_ranges(spark, sf001).collect())
@@ -83,3 +86,18 @@ def test_many_chunks_counted_from_the_written_dataset(spark, sf001, scratch, mon
     result = split_table(df, [1] * 7, [F.col("o_orderkey").asc()], f"{scratch}/out", f"{scratch}/work", duplicates="keep")
     sizes = {c: s for c, _w, s, _lo, _hi in result.plan}
     assert result.written == sizes and sum(sizes.values()) == 1500
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (orders.orders_chunk_labels, orders.CHUNK_LABEL_SQL),
+        (orders.read_orders_chunk, orders.CHUNK_PARTITION_READ_SQL),
+        (orders.publish_orders_chunks, orders.PUBLISH_SQL),
+        (orders.rerun_with_fewer_chunks, orders.SPLIT_RERUN_FEWER_CHUNKS_SQL),
+        (orders.split_regions, orders.SKIP_EMPTY_CHUNKS_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_orders_jobs_match_sql(spark, sf01, job, sql):
+    assert_same_rows(job(spark, sf01), duck(sf01, sql, ["orders", "region"]))
