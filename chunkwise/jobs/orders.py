@@ -36,11 +36,14 @@ FROM placed GROUP BY chunk_id ORDER BY chunk_id
 
 
 
-def _orders_chunks_sql(weights: list[int], table: str = "orders", key: str = "o_orderkey") -> str:
+def _orders_chunks_sql(
+    weights: list[int], table: str = "orders", key: str = "o_orderkey", weights_sql: str | None = None
+) -> str:
     values = ", ".join(f"({i + 1}, {w})" for i, w in enumerate(weights))
     k = len(weights)
+    w = weights_sql or f"SELECT * FROM (VALUES {values}) v(chunk_id, weight)"
     return f"""
-WITH w(chunk_id, weight) AS (VALUES {values}),
+WITH w(chunk_id, weight) AS ({w}),
 n AS (SELECT count(*) AS n FROM {table}),
 sizes AS (SELECT chunk_id, CASE WHEN chunk_id < {k}
                   THEN round_even(weight::DOUBLE / (SELECT sum(weight) FROM w) * (SELECT n FROM n), 0)::BIGINT
@@ -63,6 +66,14 @@ SELECT * FROM c"""
 # Equivalent SQL (DuckDB): what the destination holds after the three-way rerun.
 SPLIT_RERUN_FEWER_CHUNKS_SQL = _orders_chunks_sql([1, 1, 1]) + """
 SELECT chunk_id, count(*) AS n_rows, min(o_orderkey) AS first_key, max(o_orderkey) AS last_key FROM c GROUP BY chunk_id"""
+# Equivalent SQL (DuckDB): fifty chunks with weights drawn from md5('42:weight:<i>').
+SPLIT_ORDERS_MANY_CHUNKS_SQL = _orders_chunks_sql(
+    [1] * 50,
+    weights_sql="SELECT i, ('0x' || substr(md5('42:weight:' || i), 1, 12))::BIGINT % 100 + 1 FROM range(1, 51) t(i)",
+) + """
+SELECT c.chunk_id, w.weight::INTEGER AS weight, count(*) AS n_rows, min(o_orderkey) AS first_key,
+       max(o_orderkey) AS last_key
+FROM c JOIN w USING (chunk_id) GROUP BY c.chunk_id, w.weight"""
 # Equivalent SQL (DuckDB): regions in eight equal chunks; empty chunks have no rows.
 SKIP_EMPTY_CHUNKS_SQL = _orders_chunks_sql([1] * 8, "region", "r_regionkey") + """
 SELECT r_regionkey, r_name, chunk_id FROM c"""

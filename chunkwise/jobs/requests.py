@@ -94,6 +94,12 @@ SELECT chunk_id::INTEGER AS chunk_id, weight::INTEGER AS weight,
        coalesce(lead(lo) OVER (ORDER BY chunk_id), (SELECT n FROM n)) - lo AS size, lo,
        coalesce(lead(lo) OVER (ORDER BY chunk_id), (SELECT n FROM n)) AS hi
 FROM starts"""
+# The split plan with five weights drawn from md5('42:weight:<i>').
+SPLIT_SEEDED_WEIGHTS_SQL = SPLIT_PLAN_SQL.replace(
+    "w(chunk_id, weight) AS (VALUES (1, 10), (2, 35), (3, 5), (4, 30), (5, 20))",
+    "w(chunk_id, weight) AS (SELECT i, ('0x' || substr(md5('42:weight:' || i), 1, 12))::BIGINT % 100 + 1"
+    " FROM range(1, 6) t(i))",
+)
 # Per planned chunk: label, planned rows, rows written, skipped.
 CHUNK_MANIFEST_SQL = f"""
 WITH plan AS ({SPLIT_PLAN_SQL}), written AS ({CHUNK_COUNTS_SQL})

@@ -96,6 +96,7 @@ def test_many_chunks_counted_from_the_written_dataset(spark, sf001, scratch, mon
         (orders.publish_orders_chunks, orders.PUBLISH_SQL),
         (orders.rerun_with_fewer_chunks, orders.SPLIT_RERUN_FEWER_CHUNKS_SQL),
         (orders.split_regions, orders.SKIP_EMPTY_CHUNKS_SQL),
+        (orders.split_orders_seeded, orders.SPLIT_ORDERS_MANY_CHUNKS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

@@ -23,6 +23,7 @@ CASES = [
     (R.reconcile, R.RECONCILE_SQL),
     (R.split_by_property, R.SPLIT_BY_SKEWED_KEY_SQL),
     (R.plan_requests_split, R.SPLIT_PLAN_SQL),
+    (R.plan_seeded_split, R.SPLIT_SEEDED_WEIGHTS_SQL),
     (R.duplicate_rows, R.DUPLICATE_ROWS_REPORT_SQL),
     (R.repeated_keys, R.REPEATED_KEY_REPORT_SQL),
     (R.profile_columns, R.NULL_PROFILE_SQL),
