@@ -20,6 +20,8 @@ from chunkwise.sources.csv_io import (
 from chunkwise.sources.parquet import overwrite_parquet
 from chunkwise.workspace import fresh_dir, remove_staged
 
+# Equivalent SQL (DuckDB): the codec round trip returns the table unchanged.
+PARQUET_CODEC_SQL = "SELECT * FROM service_requests"
 # Equivalent SQL (DuckDB): each distinct text with its first document and copies.
 FIRST_TEXT_OCCURRENCE_SQL = (
     "SELECT text, min(doc_id) AS first_doc_id, count(*) AS n_copies FROM documents GROUP BY text"

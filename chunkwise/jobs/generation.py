@@ -40,6 +40,28 @@ FROM range(10000) t(i)
 """
 # Ids 0..n-1 for n = the row count of service_requests.
 RANGE_SOURCE_SQL = "SELECT range AS id FROM range((SELECT count(*) FROM service_requests))"
+_IDS = "FROM range((SELECT count(*) FROM service_requests)) t(i)"
+_NAME = (
+    "['Alice', 'Bob', 'Charlie', 'Diana', 'Eve', 'Frank']"
+    "[('0x' || substr(md5('42:name:' || i), 1, 12))::BIGINT % 6 + 1]"
+)
+_AGE = "(18 + ('0x' || substr(md5('42:age:' || i), 1, 12))::BIGINT % 43)::INTEGER"
+_SALARY = "((3000000 + ('0x' || substr(md5('42:salary:' || i), 1, 12))::BIGINT % 12000001)::DOUBLE / 100)::FLOAT"
+# Equivalent SQL (DuckDB) for the seed-42 draws, one id per service request.
+RANDOM_CHOICE_SQL = f"SELECT i AS id, {_NAME} AS name {_IDS}"
+RANDOM_INT_SQL = f"SELECT i AS id, {_AGE} AS age {_IDS}"
+RANDOM_UNIFORM_SQL = f"SELECT i AS id, {_SALARY} AS salary {_IDS}"
+UDF_COLUMN_SQL = f"SELECT i AS id, 'x' AS value {_IDS}"
+SYNTHETIC_USERS_SQL = f"SELECT i AS user_id, {_NAME} AS name, {_AGE} AS age, {_SALARY} AS salary {_IDS}"
+SYNTHETIC_DATASETS_SQL = f"""
+WITH w(chunk_id, weight) AS (VALUES (1, 10), (2, 35), (3, 5), (4, 30), (5, 20)),
+n AS (SELECT count(*) AS n FROM service_requests),
+sizes AS (SELECT chunk_id, CASE WHEN chunk_id < 5 THEN round_even(weight::DOUBLE / 100 * (SELECT n FROM n), 0)::BIGINT
+                                ELSE 0 END AS size FROM w),
+starts AS (SELECT chunk_id, least((SELECT n FROM n), coalesce(sum(size) OVER (ORDER BY chunk_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS lo FROM sizes),
+u AS ({SYNTHETIC_USERS_SQL})
+SELECT (SELECT max(chunk_id) FROM starts WHERE lo <= u.user_id)::INTEGER AS chunk_id, u.* FROM u"""
 
 
 def request_count(spark: SparkSession, data_dir: str) -> int:

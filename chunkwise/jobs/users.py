@@ -17,6 +17,8 @@ from chunkwise.workspace import fresh_dir, qualify, remove_staged
 
 TABLE = "user_records"
 
+# Equivalent SQL (DuckDB) for the copy: the rows themselves.
+URI_IO_SQL = "SELECT * FROM user_records"
 # Equivalent SQL (DuckDB) for the computed columns.
 ADD_COLUMNS_SQL = """
 SELECT dataset, user_id, name, age, salary,

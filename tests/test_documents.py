@@ -14,6 +14,7 @@ def test_text_occurrence_and_roundtrip_match_sql(spark, data_root, scale):
     d = os.path.join(data_root, scale)
     assert_same_rows(D.first_text_occurrence(spark, d), duck(d, D.FIRST_TEXT_OCCURRENCE_SQL, ["documents"]))
     assert_same_rows(D.csv_roundtrip(spark, d), duck(d, D.CSV_MULTILINE_ROUNDTRIP_SQL, ["documents"]))
+    assert_same_rows(D.write_with_codec(spark, d, "zstd"), duck(d, D.PARQUET_CODEC_SQL, ["service_requests"]))
 
 
 def test_roundtrip_edge_values(spark, tmp_path):

@@ -128,3 +128,21 @@ def test_decimal_salaries_are_exact_cents(spark):
     assert all(abs(float(r.d) - r.f) <= 0.008 for r in pairs)  # the float is the nearest 32-bit value
     with pytest.raises(ValueError):
         generate_users(spark, 10, 42, salary_type="double")
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (G.ids, G.RANGE_SOURCE_SQL),
+        (G.draw_names, G.RANDOM_CHOICE_SQL),
+        (G.draw_ages, G.RANDOM_INT_SQL),
+        (G.draw_salaries, G.RANDOM_UNIFORM_SQL),
+        (G.fill_with_function, G.UDF_COLUMN_SQL),
+        (G.synthetic_users, G.SYNTHETIC_USERS_SQL),
+        (G.synthetic_datasets, G.SYNTHETIC_DATASETS_SQL),
+        (U.copy_by_uri, U.URI_IO_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_generators_match_sql(spark, sf01, job, sql):
+    assert_same_rows(job(spark, sf01), duck(sf01, sql, ["service_requests", "user_records"]))
