@@ -26,6 +26,20 @@ EXPECTED_HEADER = [
 # Columns read from the extracts: the declared header plus the one extra column some files carry.
 EXTRACT_COLUMNS = EXPECTED_HEADER + ["source_system"]
 
+_EXPECTED_LIST = "[" + ", ".join(f"'{c}'" for c in EXPECTED_HEADER) + "]"
+# Equivalent SQL (DuckDB) for files whose header differs from the declared one.
+CSV_HEADER_DRIFT_SQL = f"""
+WITH h AS (
+  SELECT file_id, path,
+         string_split(regexp_replace(regexp_replace(split_part(content, chr(10), 1), '^' || chr(65279), ''),
+                                     chr(13) || '$', ''), ',') AS names,
+         {_EXPECTED_LIST} AS exp
+  FROM landed_files)
+SELECT file_id, path,
+       list_filter(exp, lambda x: NOT list_contains(names, x)) AS missing,
+       list_filter(names, lambda x: NOT list_contains(exp, x)) AS extra,
+       list_filter(names, lambda x: list_contains(exp, x)) <> list_filter(exp, lambda x: list_contains(names, x)) AS reordered
+FROM h WHERE names <> exp"""
 # Equivalent SQL (DuckDB) for files arriving two or more days after their extract day.
 LATE_LANDED_FILES_SQL = """
 WITH d AS (

@@ -12,6 +12,7 @@ def test_late_and_repeated_files_match_sql(spark, data_root, scale):
     d = os.path.join(data_root, scale)
     assert_same_rows(L.late_landed_files(spark, d), duck(d, L.LATE_LANDED_FILES_SQL, ["landed_files"]))
     assert_same_rows(L.duplicate_landed_files(spark, d), duck(d, L.DUPLICATE_LANDED_FILES_SQL, ["landed_files"]))
+    assert_same_rows(L.csv_header_drift(spark, d), duck(d, L.CSV_HEADER_DRIFT_SQL, ["landed_files"]))
 
 
 def test_header_drift(spark, sf01):
