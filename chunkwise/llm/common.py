@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,3 +76,27 @@ def word_blocks(data: bytes) -> Iterator[list[bytes]]:
         if words:
             yield words
         start = end
+
+
+def sum_rows(matrix: np.ndarray) -> pa.RecordBatch:
+    """A partition's matrix of sums as rows that :func:`add_up` can add."""
+    rows = [np.ascontiguousarray(r, np.float64).tobytes() for r in matrix]
+    return pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())],
+                                      names=["row", "sums"])
+
+
+SUMS_SCHEMA = "row int, sums binary"
+
+
+def _added(rows: pd.DataFrame) -> pd.DataFrame:
+    total = np.sum([np.frombuffer(s) for s in rows["sums"]], axis=0)
+    return pd.DataFrame({"row": rows["row"][:1], "sums": [total.tobytes()]})
+
+
+def add_up(partial: DataFrame) -> np.ndarray:
+    """The sum of all partitions' matrices of :func:`sum_rows`; its size is that of one."""
+    group = F.pmod(F.spark_partition_id(), F.lit(64))
+    for keys in (["row", "_group"], ["row"]):
+        tagged = partial.withColumn("_group", group) if len(keys) > 1 else partial
+        partial = tagged.groupBy(*keys).applyInPandas(_added, SUMS_SCHEMA)
+    return np.stack([np.frombuffer(r["sums"]) for r in sorted(partial.collect(), key=lambda r: r["row"])])

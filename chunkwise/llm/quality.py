@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chunkwise.functions import names
 from chunkwise.jobs.common import read_table
-from chunkwise.llm.common import stage, text_of, word_blocks
+from chunkwise.llm.common import SUMS_SCHEMA, add_up, stage, sum_rows, text_of, word_blocks
 
 FOURIER_FEATURES = 256
 KERNEL_WIDTH = 4.0
@@ -119,19 +119,11 @@ def _normal_equations(model: QualityModel):
                 waves = model.fourier(np.stack(batch.column(0).to_numpy(False)))
                 rows = np.column_stack([waves, batch.column(1).to_numpy()])
                 total += rows.T @ rows
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(total)), pa.int32()), pa.array([r.tobytes() for r in total], pa.binary())],
-            names=["row", "sums"],
-        )
+        yield sum_rows(total)
 
     return run
 
 
-def _added(rows: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(s) for s in rows["sums"])
-    return pd.DataFrame({"row": rows["row"][:1], "sums": [total.tobytes()]})
-
-
 def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> QualityModel:
     """Fit on all rows whose label is 0 or 1 (other labels and nulls are left out).
 
@@ -148,9 +140,7 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "l
     spread = np.array(sums[1 + STATISTICS :])
     model = QualityModel(np.array(sums[1 : 1 + STATISTICS]), np.where(spread > 1e-9, spread, 1.0))
 
-    partial = rows.mapInArrow(_normal_equations(model), "row int, sums binary")
-    total = partial.groupBy("row").applyInPandas(_added, "row int, sums binary").collect()  # fixed size
-    matrix = np.stack([np.frombuffer(r["sums"]) for r in sorted(total)])
+    matrix = add_up(rows.mapInArrow(_normal_equations(model), SUMS_SCHEMA))
     penalty = RIDGE * sums[0] * np.eye(FOURIER_FEATURES + 1)
     penalty[-1, -1] = 1e-9
     model.weights = np.linalg.solve(matrix[:-1, :-1] + penalty, matrix[:-1, -1])
