@@ -13,6 +13,7 @@ import json
 import os
 import re
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -31,7 +32,10 @@ from chunkwise.workspace import fresh_dir
 
 FREQUENT_SHARE = 200_000  # a frequent word is at least one in so many, so there are no more of them
 KNOWN_WORDS = 400_000  # words whose ids a task remembers
+LONG_PIECE = 200
+_NEVER = 1 << 60
 _TEXTS = 256
+_WHITE = re.compile(r"\s")
 
 
 class WordEncoder:
@@ -54,6 +58,22 @@ class WordEncoder:
 
     def merge(self, piece: str) -> list[int]:
         """The ids of one piece: its pair of lowest rank is joined until no pair can be."""
+        if len(piece) > LONG_PIECE:
+            return self._merge_long(piece)
+        parts, rank = [*piece[:-1], piece[-1] + self.suffix], self.ranks.get
+        ranks = [rank(pair, _NEVER) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < _NEVER:
+            i = ranks.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), _NEVER)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), _NEVER)
+        return [self.vocabulary[p] for p in parts]
+
+    def _merge_long(self, piece: str) -> list[int]:
+        """The same with a heap of pairs, whose time grows little faster than the piece."""
         parts: list = [*piece[:-1], piece[-1] + self.suffix]
         after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
         ranked = ((self.ranks.get(pair), i, pair) for i, pair in enumerate(zip(parts, parts[1:])))
@@ -75,6 +95,13 @@ class WordEncoder:
                         heapq.heappush(heap, (rank, i, pair))
         return [self.vocabulary[p] for p in parts if p is not None]
 
+    def _piece_ids(self, piece: str) -> list[int]:
+        if piece not in self.pieces:
+            if len(self.pieces) >= KNOWN_WORDS:
+                self.pieces.clear()
+            self.pieces[piece] = self.merge(piece)
+        return self.pieces[piece]
+
     def encode(self, word: str) -> list[int]:
         """The ids of a word, control strings in it included."""
         ids = []
@@ -83,13 +110,23 @@ class WordEncoder:
                 ids.append(self.special[part])
             elif part:
                 for piece, _ in self.split(self.normalize(part)):
-                    if piece not in self.pieces:
-                        if len(self.pieces) >= KNOWN_WORDS:
-                            self.pieces.clear()
-                        self.pieces[piece] = self.merge(piece)
-                    ids += self.pieces[piece]
+                    ids += self._piece_ids(piece)
         return ids
 
+    def encode_all(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word; plain words are normalised and split together."""
+        odd = {i for i, w in enumerate(words) if _WHITE.search(w) or self.controls and self.controls.search(w)}
+        result = [self.encode(w) if i in odd else [] for i, w in enumerate(words)]
+        plain = [ids for i, ids in enumerate(result) if i not in odd]
+        text = self.normalize(" ".join(w for i, w in enumerate(words) if i not in odd))
+        ends = [m.start() for m in re.finditer(" ", text)] + [len(text)]
+        at = 0
+        for piece, (start, _) in self.split(text) if plain else ():
+            while start >= ends[at]:
+                at += 1
+            plain[at] += self._piece_ids(piece)
+        return result
+
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -111,7 +148,8 @@ def build_lexicon(texts: DataFrame, definition: str) -> str:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent = counts.where(F.col("n") * FREQUENT_SHARE >= total).select("word").collect()
     encoder = WordEncoder(definition)
-    content = compile_lexicon({bytes(w): encoder.encode(w.decode()) for w, in frequent})
+    words = [bytes(w) for w, in frequent]
+    content = compile_lexicon(dict(zip(words, encoder.encode_all([w.decode() for w in words]))))
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(fresh_dir(spark, "lexicon"), name)
     out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
@@ -132,9 +170,13 @@ def _encode(definition: str, lexicon: str):
                 if len(known) > KNOWN_WORDS:
                     known.clear()
                 new = list({w for words in texts for w in words} - known.keys())
-                for word, rank in zip(new, frequent.ranks(new).tolist()):
-                    ids = frequent.output(rank) if rank >= 0 else np.array(encoder.encode(word.decode()), "<u4")
-                    known[word] = ids.tobytes()
+                ranks = frequent.ranks(new)
+                for word, rank in zip(new, ranks.tolist()):
+                    if rank >= 0:
+                        known[word] = frequent.output(rank).tobytes()
+                unseen = [w for w, rank in zip(new, ranks.tolist()) if rank < 0]
+                for word, ids in zip(unseen, encoder.encode_all([w.decode() for w in unseen])):
+                    known[word] = array("I", ids).tobytes()
                 encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[1:], pa.array(encoded, pa.binary())], names=[*batch.schema.names[1:], "ids"])
