@@ -2,16 +2,14 @@
 
 Words between white space are encoded alike wherever they stand. The corpus's
 frequent words are encoded once and compiled into a transducer that every
-executor memory-maps; words it does not hold are merged pair by pair, exactly
-as the tokenizer's merge list says, once per task.
+executor memory-maps; the tokenizer's merge list is applied only to words that
+the transducer does not hold, once per task.
 """
 
 from __future__ import annotations
 
-import heapq
-import json
+import hashlib
 import os
-import re
 import uuid
 from array import array
 from collections import Counter
@@ -30,102 +28,26 @@ from chunkwise.llm.common import stage, text_of
 from chunkwise.llm.lexicon import Lexicon, compile_lexicon
 from chunkwise.workspace import fresh_dir
 
-FREQUENT_SHARE = 200_000  # a frequent word is at least one in so many, so there are no more of them
-KNOWN_WORDS = 400_000  # words whose ids a task remembers
-LONG_PIECE = 200
-_NEVER = 1 << 60
+FREQUENT_SHARE = 2_000_000  # a frequent word is at least one in so many, so there are no more of them
+KNOWN_WORDS = 500_000  # words whose ids a task remembers
 _TEXTS = 256
-_WHITE = re.compile(r"\s")
-
-
-class WordEncoder:
-    """Encodes single words (runs without white space) by a tokenizer's own rules."""
-
-    def __init__(self, definition: str):
-        parts = json.loads(definition)
-        if parts["model"]["type"] != "BPE" or parts.get("post_processor"):
-            raise ValueError("only BPE tokenizers without a post-processor are supported")
-        self.vocabulary = parts["model"]["vocab"]
-        merges = (m if isinstance(m, list) else m.split(" ") for m in parts["model"]["merges"])
-        self.ranks = {tuple(m): i for i, m in enumerate(merges)}
-        self.suffix = parts["model"].get("end_of_word_suffix") or ""
-        self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.controls = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        rules = Tokenizer.from_str(definition)
-        self.normalize = rules.normalizer.normalize_str if rules.normalizer else str
-        self.split = rules.pre_tokenizer.pre_tokenize_str
-        self.pieces: dict[str, list[int]] = {}
-
-    def merge(self, piece: str) -> list[int]:
-        """The ids of one piece: its pair of lowest rank is joined until no pair can be."""
-        if len(piece) > LONG_PIECE:
-            return self._merge_long(piece)
-        parts, rank = [*piece[:-1], piece[-1] + self.suffix], self.ranks.get
-        ranks = [rank(pair, _NEVER) for pair in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) < _NEVER:
-            i = ranks.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), _NEVER)
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), _NEVER)
-        return [self.vocabulary[p] for p in parts]
-
-    def _merge_long(self, piece: str) -> list[int]:
-        """The same with a heap of pairs, whose time grows little faster than the piece."""
-        parts: list = [*piece[:-1], piece[-1] + self.suffix]
-        after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
-        ranked = ((self.ranks.get(pair), i, pair) for i, pair in enumerate(zip(parts, parts[1:])))
-        heap = [r for r in ranked if r[0] is not None]
-        heapq.heapify(heap)
-        while heap:
-            _, left, pair = heapq.heappop(heap)
-            right = after[left]
-            if right < 0 or (parts[left], parts[right]) != pair:
-                continue
-            parts[left], parts[right] = "".join(pair), None
-            after[left] = after[right]
-            if after[left] >= 0:
-                before[after[left]] = left
-            for i in (before[left], left):
-                if i >= 0 and after[i] >= 0:
-                    pair = parts[i], parts[after[i]]
-                    if (rank := self.ranks.get(pair)) is not None:
-                        heapq.heappush(heap, (rank, i, pair))
-        return [self.vocabulary[p] for p in parts if p is not None]
-
-    def _piece_ids(self, piece: str) -> list[int]:
-        if piece not in self.pieces:
-            if len(self.pieces) >= KNOWN_WORDS:
-                self.pieces.clear()
-            self.pieces[piece] = self.merge(piece)
-        return self.pieces[piece]
-
-    def encode(self, word: str) -> list[int]:
-        """The ids of a word, control strings in it included."""
-        ids = []
-        for part in self.controls.split(word) if self.controls else [word]:
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                for piece, _ in self.split(self.normalize(part)):
-                    ids += self._piece_ids(piece)
-        return ids
-
-    def encode_all(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word; plain words are normalised and split together."""
-        odd = {i for i, w in enumerate(words) if _WHITE.search(w) or self.controls and self.controls.search(w)}
-        result = [self.encode(w) if i in odd else [] for i, w in enumerate(words)]
-        plain = [ids for i, ids in enumerate(result) if i not in odd]
-        text = self.normalize(" ".join(w for i, w in enumerate(words) if i not in odd))
-        ends = [m.start() for m in re.finditer(" ", text)] + [len(text)]
-        at = 0
-        for piece, (start, _) in self.split(text) if plain else ():
-            while start >= ends[at]:
-                at += 1
-            plain[at] += self._piece_ids(piece)
-        return result
+
+
+def load_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer without truncation and padding, on one thread, as Spark runs the tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def merge_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
+    """Each word's ids by the tokenizer's merge list, as little-endian unsigned 32-bit numbers."""
+    for at in range(0, len(words), 4096):
+        part = [w.decode() for w in words[at : at + 4096]]
+        for encoded in tokenizer.encode_batch_fast(part, add_special_tokens=False):
+            yield array("I", encoded.ids).tobytes()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,9 +69,9 @@ def build_lexicon(texts: DataFrame, definition: str) -> str:
                    "words")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent = counts.where(F.col("n") * FREQUENT_SHARE >= total).select("word").collect()
-    encoder = WordEncoder(definition)
     words = [bytes(w) for w, in frequent]
-    content = compile_lexicon(dict(zip(words, encoder.encode_all([w.decode() for w in words]))))
+    ids = [np.frombuffer(i, "<u4") for i in merge_words(load_tokenizer(definition), words)]
+    content = compile_lexicon(dict(zip(words, ids)))
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(fresh_dir(spark, "lexicon"), name)
     out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
@@ -161,7 +83,7 @@ def build_lexicon(texts: DataFrame, definition: str) -> str:
 
 def _encode(definition: str, lexicon: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, frequent = WordEncoder(definition), Lexicon(SparkFiles.get(lexicon))
+        tokenizer, frequent = load_tokenizer(definition), Lexicon(SparkFiles.get(lexicon))
         known: dict[bytes, bytes] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS):
@@ -170,13 +92,10 @@ def _encode(definition: str, lexicon: str):
                 if len(known) > KNOWN_WORDS:
                     known.clear()
                 new = list({w for words in texts for w in words} - known.keys())
-                ranks = frequent.ranks(new)
-                for word, rank in zip(new, ranks.tolist()):
-                    if rank >= 0:
-                        known[word] = frequent.output(rank).tobytes()
-                unseen = [w for w, rank in zip(new, ranks.tolist()) if rank < 0]
-                for word, ids in zip(unseen, encoder.encode_all([w.decode() for w in unseen])):
-                    known[word] = array("I", ids).tobytes()
+                ranks = frequent.ranks(new).tolist()
+                known.update((w, frequent.output(r).tobytes()) for w, r in zip(new, ranks) if r >= 0)
+                unseen = [w for w, r in zip(new, ranks) if r < 0]
+                known.update(zip(unseen, merge_words(tokenizer, unseen)))
                 encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[1:], pa.array(encoded, pa.binary())], names=[*batch.schema.names[1:], "ids"])
@@ -184,6 +103,14 @@ def _encode(definition: str, lexicon: str):
     return run
 
 
+def _prepared(docs: DataFrame, tokenizer: str, id_col: str, text_col: str) -> tuple[str, DataFrame, str]:
+    """The tokenizer's definition, the texts with their ids, and their lexicon's name."""
+    with open(tokenizer, encoding="utf-8") as file:
+        definition = file.read()
+    texts = docs.select(text_of(text_col).alias("_text"), names.col(id_col).alias(id_col))
+    return definition, texts, build_lexicon(texts.select("_text"), definition)
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's id and its text's token ``ids`` (little-endian unsigned 32-bit numbers).
 
@@ -192,17 +119,13 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
     no ids; null and repeated rows are encoded like any other. An empty table
     gives no rows.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = file.read()
-    texts = docs.select(text_of(text_col).alias("_text"), names.col(id_col).alias(id_col))
-    lexicon = build_lexicon(texts.select("_text"), definition)
-    schema = texts.drop("_text").schema.add("ids", "binary")
-    return texts.mapInArrow(_encode(definition, lexicon), schema)
+    definition, texts, lexicon = _prepared(docs, tokenizer, id_col, text_col)
+    return texts.mapInArrow(_encode(definition, lexicon), texts.drop("_text").schema.add("ids", "binary"))
 
 
 def _decode(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = load_tokenizer(definition)
         tokens = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
         join = tokenizer.decoder.decode if tokenizer.decoder else " ".join
         for batch in batches:
@@ -223,13 +146,28 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return encoded.mapInArrow(_decode(definition), encoded.select("*").schema.add("decoded", "string"))
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        *others, ids, texts = batch.columns
+        columns = [pa.array([x.as_buffer().size // 4 for x in ids], pa.int64())]
+        columns += [pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in c], pa.string()) for c in (ids, texts)]
+        yield pa.RecordBatch.from_arrays(
+            [*others, *columns], names=[*batch.schema.names[:-2], "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def token_digests(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode and decode every text in one pass; returns its token count and digests of ids and decoded text."""
+    definition, texts, lexicon = _prepared(docs, tokenizer, id_col, text_col)
+    encode, decode = _encode(definition, lexicon), _decode(definition)
+    schema = texts.drop("_text").schema.add("n_tokens", "long")
+    return texts.mapInArrow(lambda batches: _digests(decode(encode(batches))),
+                            schema.add("ids_sha256", "string").add("decoded_sha256", "string"))
+
+
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them.
 
     The tokenizer's folder defaults to the one that ``TOKENIZER_DIR`` names.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    decoded = decode_documents(encode_documents(read_table(spark, data_dir, "documents"), path), path)
-    return decoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return token_digests(read_table(spark, data_dir, "documents"), path)
