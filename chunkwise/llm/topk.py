@@ -6,9 +6,10 @@ vectors, and with their lengths an upper bound of the inner product. Few long
 segments rule out most candidates cheaply, more and shorter ones rule out
 further candidates, and only for the survivors is the exact product computed.
 
-Queries and candidates are packed into blocks, and every pair of blocks is one
-row of work, so no task holds more than two blocks and all cores share the
-search.
+Queries and candidates are packed into blocks and laid out as a grid with a
+query block for each row and a candidate block for each column. Every cell is
+work of its own, so no task needs more than two blocks at once and all cores
+share the search.
 """
 
 from __future__ import annotations
@@ -129,13 +130,14 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = K, id_col: str
              .where(F.col("id").isNotNull() & is_finite_vector(F.col("vector"))) for t in (queries, vectors)]
     sizes = [s.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first() for s in sides]
     width = max(1, sizes[0][1], sizes[1][1])
+    counts = [max(1, -(-n // BLOCK_ROWS)) for n, _ in sizes]
     asked, offered = (
-        s.repartition(max(1, -(-n // BLOCK_ROWS))).mapInArrow(_blocks(width), "ids binary, vectors binary")
-        for s, (n, _) in zip(sides, sizes))
-    asked = stage(asked.select(F.monotonically_increasing_id().alias("key"), "*"), "queries")
-    keys = sorted(r["key"] for r in asked.select("key").collect())  # one per block of queries
-    each = F.explode(F.lit(keys) if keys else F.array().cast("array<long>"))
-    pairs = offered.withColumn("key", each).join(asked.toDF("key", "query_ids", "queries"), "key")
+        s.repartition(n).mapInArrow(_blocks(width), "ids binary, vectors binary") for s, n in zip(sides, counts))
+    row, column = (F.pmod(F.xxhash64("ids"), F.lit(n)).cast("int") for n in counts)
+    every_row, every_column = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in counts)
+    asked = stage(asked.select(F.monotonically_increasing_id().alias("key"), row.alias("row"), "*"), "queries")
+    asked = asked.toDF("key", "row", "query_ids", "queries").withColumn("column", every_column)
+    pairs = offered.withColumn("column", column).withColumn("row", every_row).join(asked, ["row", "column"])
     found = pairs.select("key", "query_ids", "queries", "ids", "vectors").mapInArrow(
         _search(width, k), "query long, query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))

@@ -154,8 +154,9 @@ def write_archives(
     payload = F.coalesce(names.col(payload_col).cast("string"), F.lit(""))
     rows = pages.select(names.col(id_col).alias("id"), F.coalesce(names.col(url_col), F.lit("")).alias("url"),
                         payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    sample = rows.where(F.octet_length("payload").between(1, DICTIONARY_PAGE_BYTES))
-    sample = sample.orderBy(F.xxhash64("id"), "id").select("payload").limit(DICTIONARY_PAGES).collect()
+    short = rows.where(F.octet_length("payload").between(1, DICTIONARY_PAGE_BYTES))
+    chosen = [r["id"] for r in short.orderBy(F.xxhash64("id"), "id").select("id").limit(DICTIONARY_PAGES).collect()]
+    sample = short.where(F.col("id").isin(chosen)).select("payload").limit(DICTIONARY_PAGES).collect()
     dictionary = train_dictionary([r["payload"].encode() for r in sample])
     shared = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
     shared = shared.agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
