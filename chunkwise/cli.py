@@ -38,7 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--raw", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--work", required=True)
-    p.add_argument("--weights", type=_weights, default=[10, 35, 5, 30, 20])
+    p.add_argument("--weights", type=_weights, help="chunk weights; drawn from the seed if not given")
+    p.add_argument("--k", type=int, default=5)
+    p.add_argument("--seed", type=int, default=42)
     p.add_argument("--columns")
     p.add_argument("--duplicates", choices=["first", "keep"], default="first")
 
@@ -46,7 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--raw", required=True)
     p.add_argument("--work", required=True)
     p.add_argument("--published", required=True)
-    p.add_argument("--weights", type=_weights, default=[10, 35, 5, 30, 20])
+    p.add_argument("--weights", type=_weights, help="chunk weights; drawn from the seed if not given")
+    p.add_argument("--k", type=int, default=5)
+    p.add_argument("--seed", type=int, default=42)
     p.add_argument("--columns")
 
     p = sub.add_parser("users", help="generate seeded synthetic users as Parquet")
@@ -81,13 +85,17 @@ def main(argv: list[str] | None = None) -> int:
         from chunkwise.plans.convert import csv_to_parquet_chunks
 
         result = csv_to_parquet_chunks(
-            spark, args.raw, args.out, args.work, _columns(spark, args.columns, args.raw), args.weights, duplicates=args.duplicates
+            spark, args.raw, args.out, args.work, _columns(spark, args.columns, args.raw), args.weights,
+            k=args.k, seed=args.seed, duplicates=args.duplicates,
         )
         result.manifest(spark, "chunk").show(len(result.plan), truncate=False)
     elif args.command == "daily":
         from chunkwise.plans.pipeline import run_daily
 
-        result = run_daily(spark, args.raw, args.work, args.published, _columns(spark, args.columns, args.raw), args.weights)
+        result = run_daily(
+            spark, args.raw, args.work, args.published, _columns(spark, args.columns, args.raw), args.weights,
+            k=args.k, seed=args.seed,
+        )
         result.manifest(spark, "chunk").show(len(result.plan), truncate=False)
     elif args.command == "users":
         from chunkwise.plans.generate import generate_users, write_user_datasets

@@ -37,7 +37,8 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
     The table is unpivoted to ``(column_name, value)`` and counted per value
     first, so partial aggregation folds repeats before the shuffle and each
-    column's distinct count is a plain count of its value groups.
+    column's distinct count is a plain count of its value groups. Every column
+    has a row, also when the table is empty.
     """
     cols = list(columns) if columns is not None else df.columns
     cells = df.select(
@@ -47,12 +48,14 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     ).select("cell.*")
     per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     value = F.col("value")
-    return per_value.groupBy("column_name").agg(
+    profile = per_value.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("n_rows"),
         F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).cast("long").alias("n_null"),
         F.sum(F.when(value.isNotNull() & (F.trim(value) == ""), F.col("n")).otherwise(0)).cast("long").alias("n_blank"),
         F.count(value).alias("n_distinct"),
     )
+    every = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return every.join(profile, "column_name", "left").na.fill(0)
 
 
 def unmatched_codes(values: DataFrame, value_col: str, codes: DataFrame, code_col: str) -> DataFrame:

@@ -24,8 +24,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The very end of a value; "$" also matches before a last line break.
+_END = r"(?![\s\S])"
+INTEGER_TEXT = r"^[+-]?[0-9]+" + _END
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?" + _END
 _PATTERN_PARTS = {"y": r"\d", "M": r"\d", "d": r"\d", "H": r"\d", "h": r"\d", "m": r"\d", "s": r"\d", "S": r"\d"}
 
 
@@ -61,28 +63,18 @@ def pattern_regex(pattern: str) -> str:
         else:
             out.append(re.escape(ch * run))
         i = j
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + _END
 
 
 def is_missing(value: Column) -> Column:
     return value.isNull() | (F.trim(value) == "")
 
 
-_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UCT", "Universal", "Zulu"}
-
-
-def _session_is_utc() -> bool:
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
-
-
 def converted(value: Column, col: DeclaredColumn) -> Column:
     """The value in its declared type; null when missing or when it does not convert.
 
-    Timestamps are wall-clock times read as UTC: parsed directly when the
-    session time zone is UTC, else re-read with an explicit UTC offset.
+    Timestamps with a pattern are wall-clock times in UTC, whatever the
+    session's time zone.
     """
     t = col.spark_type.lower()
     trimmed = F.trim(value)
@@ -94,12 +86,7 @@ def converted(value: Column, col: DeclaredColumn) -> Column:
     if t == "timestamp":
         if not col.pattern:
             return value.try_cast("timestamp")
-        local = F.try_to_timestamp(value, F.lit(col.pattern))
-        if _session_is_utc():
-            as_utc = local
-        else:
-            wall = F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-            as_utc = F.try_to_timestamp(F.concat(wall, F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+        as_utc = F.try_to_timestamp(F.concat(value, F.lit(" +00:00")), F.lit(f"{col.pattern} xxx"))
         return F.when(value.rlike(pattern_regex(col.pattern)), as_utc)
     if t == "string":
         return value

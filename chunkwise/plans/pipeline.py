@@ -8,10 +8,12 @@ split has succeeded, so a failed run leaves the previous publication intact.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
-from chunkwise.sources.parquet import write_chunks
-from chunkwise.workspace import qualify
+from chunkwise.sources.parquet import write_chunks, write_empty
+from chunkwise.workspace import qualify, swap_in
 
 
 def check_disjoint(spark: SparkSession, src: str, dst: str) -> None:
@@ -21,15 +23,24 @@ def check_disjoint(spark: SparkSession, src: str, dst: str) -> None:
         raise ValueError(f"source {src!r} and destination {dst!r} overlap")
 
 
-def publish_chunks(spark: SparkSession, work_dir: str, published_dir: str, chunk_col: str = "chunk_id") -> None:
+def publish_chunks(
+    spark: SparkSession, work_dir: str, published_dir: str, chunk_col: str = "chunk_id"
+) -> str | None:
     """Copy a chunked Parquet dataset to ``published_dir``, replacing it whole.
 
-    The copy keeps the ``chunk_col`` partitions; chunks of an earlier
-    publication do not survive.
+    The copy keeps the ``chunk_col`` partitions; a split without rows publishes
+    an empty dataset with its columns. The copy is written beside the old
+    publication and takes its place only when complete. Returns the folder to
+    which the old publication was moved, for the caller to keep or delete.
     """
     check_disjoint(spark, work_dir, published_dir)
     chunks = spark.read.parquet(work_dir)
-    write_chunks(chunks, published_dir, 0, chunk_col)
+    new = f"{published_dir.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    if chunk_col in chunks.columns:
+        write_chunks(chunks, new, 0, chunk_col)
+    else:
+        write_empty(spark, chunks.schema, new)
+    return swap_in(spark, new, published_dir)
 
 
 def copy_dataset(
@@ -57,21 +68,24 @@ def run_daily(
     work_root: str,
     published_dir: str,
     columns: list[str],
-    weights: list[int],
+    weights: list[int] | None = None,
     *,
+    k: int = 5,
+    seed: int = 42,
     duplicates: str = "first",
 ):
     """Stage raw extracts, split them in working storage, then publish the chunks.
 
     Steps run in order and any error propagates, so nothing is published
     unless staging and splitting both succeeded; the previous publication is
-    then replaced whole. Returns the split's result (plan and rows written).
+    then replaced whole. Without ``weights``, ``k`` weights are drawn from
+    ``seed``. Returns the split's result (plan and rows written).
     """
     from chunkwise.plans.convert import csv_to_parquet_chunks
-    from chunkwise.plans.split_plan import check_weights
+    from chunkwise.plans.split_plan import check_weights, seeded_weights
     from chunkwise.sources.files import copy_files
 
-    check_weights(weights)
+    weights = seeded_weights(seed, k) if weights is None else check_weights(weights)
     staged = f"{work_root.rstrip('/')}/raw"
     chunks = f"{work_root.rstrip('/')}/chunks"
     copy_files(spark, raw_root, staged)

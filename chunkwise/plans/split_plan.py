@@ -22,6 +22,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Chunks and seed of a split whose weights are drawn.
+DEFAULT_CHUNKS = 5
+DEFAULT_SEED = 42
 PLAN_SCHEMA = "chunk_id int, weight int, size bigint, lo bigint, hi bigint"
 
 
@@ -69,15 +72,20 @@ def seeded_weights(seed: int, k: int) -> list[int]:
 
 
 def chunk_of(pos: Column, lows: Sequence[int | Column]) -> Column:
-    """``chunk_id`` of a position: 1 plus the number of later chunk starts it reached.
+    """``chunk_id`` of a position: the last chunk whose start it reached.
 
     ``lows`` are ``lo[1..k]`` (non-decreasing), as literals or per-row columns.
+    The conditions form a balanced tree, so a row costs about log2(k) of them.
     """
-    expr = F.lit(1)
-    for lo in list(lows)[1:]:
-        lo_col = lo if isinstance(lo, Column) else F.lit(int(lo))
-        expr = expr + F.when(pos >= lo_col, 1).otherwise(0)
-    return expr.cast("int")
+    starts = [lo if isinstance(lo, Column) else F.lit(int(lo)) for lo in lows]
+
+    def within(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first + 1)
+        middle = (first + last + 1) // 2
+        return F.when(pos >= starts[middle], within(middle, last)).otherwise(within(first, middle - 1))
+
+    return within(0, len(starts) - 1).cast("int")
 
 
 def chunk_lows(n_rows: Column, weights: Sequence[int]) -> list[Column]:

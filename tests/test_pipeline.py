@@ -2,8 +2,9 @@ import os
 
 import pytest
 
+from chunkwise.plans import pipeline
 from chunkwise.plans.pipeline import run_daily
-from chunkwise.sources.files import copy_files
+from chunkwise.sources.files import connection, copy_files
 from chunkwise.sources.parquet import read_chunks
 from pyspark.sql import types as T
 
@@ -59,3 +60,40 @@ def test_copy_refuses_overlap(spark, tmp_path):
     make_raw(raw)
     with pytest.raises(ValueError):
         copy_files(spark, raw, os.path.join(raw, "inner"))
+
+
+def test_failed_publish_keeps_the_old_rows(spark, tmp_path, monkeypatch):
+    raw, published = str(tmp_path / "land"), str(tmp_path / "published")
+    make_raw(raw)
+    run_daily(spark, raw, str(tmp_path / "work"), published, COLUMNS, [1])
+    before = published_rows(spark, published)
+
+    def broken(df, path, *rest):
+        df.limit(1).write.parquet(path)
+        raise OSError("the store went away")
+
+    monkeypatch.setattr(pipeline, "write_chunks", broken)
+    with pytest.raises(OSError):
+        run_daily(spark, raw, str(tmp_path / "work"), published, COLUMNS, [1, 1])
+    assert published_rows(spark, published) == before
+
+
+def test_day_without_records_publishes_an_empty_dataset(spark, tmp_path):
+    # Made-up extract files that hold a header only.
+    os.makedirs(tmp_path / "land" / "raw")
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / "land" / "raw" / name).write_text("id,name\n")
+    published = str(tmp_path / "published")
+    result = run_daily(spark, str(tmp_path / "land"), str(tmp_path / "work"), published, COLUMNS, k=5, seed=42)
+    assert spark.read.parquet(published).columns == COLUMNS and spark.read.parquet(published).count() == 0
+    assert [w for _, w, *_ in result.plan] == [93, 54, 31, 59, 11]
+    assert all(r.skipped for r in result.manifest(spark, "chunk").collect())
+
+
+def test_object_store_settings_reach_the_copy():
+    session = {"fs.s3a.access.key": "key", "fs.s3a.endpoint": "store.example.org", "fs.s3a.connection.ssl.enabled": "false"}
+    assert connection("s3a://bucket/raw", session.get) == {
+        "access_key": "key", "endpoint_override": "store.example.org", "scheme": "http"}
+    assert connection("file:/tmp/x", session.get) == {}
+    with pytest.raises(ValueError):
+        connection("ftp://host/x", session.get)
