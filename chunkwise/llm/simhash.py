@@ -148,7 +148,8 @@ def near_duplicates(
         "fingerprint", "_least", F.coalesce("component", "fingerprint").alias("group")
     )
     least = labelled.groupBy("group").agg(F.min("_least").alias("component_id"))
-    by_print = labelled.join(least, "group").select("fingerprint", "component_id", "group")
+    # Staged, so that the last join stands alone and Spark can split a fingerprint with very many rows.
+    by_print = stage(labelled.join(least, "group").select("fingerprint", "component_id", "group"), "components")
     return marked.join(by_print, "fingerprint").select(
         *map(names.col, [id_col, *carry]), "fingerprint", "component_id", "group"
     )
