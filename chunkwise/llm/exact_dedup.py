@@ -132,6 +132,7 @@ def exact_duplicates(
     groups = recipes.groupBy("recipe").agg(
         F.max(names.col(id_col)).alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
+    groups = stage(groups, "groups")  # so that the join stands alone and Spark can split a text with very many copies
     return recipes.join(groups, "recipe").select(
         *map(names.col, [id_col, *carry]),
         "keep_id",
