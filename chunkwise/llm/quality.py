@@ -124,14 +124,21 @@ def _normal_equations(model: QualityModel):
     return run
 
 
-def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> QualityModel:
-    """Fit on all rows whose label is 0 or 1 (other labels and nulls are left out).
+def document_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``doc_id`` and statistics of every document, staged.
+
+    A few numbers stand for a text from here on, so that no join has to move texts.
+    """
+    return stage(docs.select("doc_id", statistics_column(text_of(text_col)).alias("statistics")), "statistics")
+
+
+def fit_quality(labelled: DataFrame, label_col: str = "label") -> QualityModel:
+    """Fit on the ``statistics`` of all rows whose label is 0 or 1 (others and nulls are left out).
 
     Without any such row every score is 0.5.
     """
     label = names.col(label_col).cast("double")
-    rows = labelled.select(text_of(text_col).alias("text"), label.alias("label")).where("label IN (0, 1)")
-    rows = stage(rows.select(statistics_column(F.col("text")).alias("statistics"), "label"), "statistics")
+    rows = stage(labelled.select("statistics", label.alias("label")).where("label IN (0, 1)"), "labelled")
     each = [F.col("statistics")[i] for i in range(STATISTICS)]
     sums = rows.agg(F.count(F.lit(1)), *map(F.avg, each), *map(F.stddev_pop, each)).first()
     if not sums[0]:
@@ -159,16 +166,14 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "l
     return model
 
 
-def quality_score(model: QualityModel, text: Column) -> Column:
-    """The model's score (0 to 1) of a text column without nulls."""
+def quality_score(model: QualityModel, statistics: Column) -> Column:
+    """The model's score (0 to 1) of a column of statistics."""
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        if texts.empty:
-            return pd.Series([], dtype=float)
-        return pd.Series(model.score(np.array([text_statistics(t.encode()) for t in texts])))
+    def score(rows: pd.Series) -> pd.Series:
+        return pd.Series([], dtype=float) if rows.empty else pd.Series(model.score(np.stack(rows)))
 
-    return score(text)
+    return score(statistics)
 
 
 def score_documents(
@@ -177,13 +182,13 @@ def score_documents(
     """``docs`` with a score; null texts score as empty ones, which have a score too."""
     if score_col.lower() in {c.lower() for c in docs.columns}:
         raise ValueError(f"the table already has a column {score_col}")
-    return docs.withColumn(score_col, quality_score(model, text_of(text_col)))
+    return docs.withColumn(score_col, quality_score(model, statistics_column(text_of(text_col))))
 
 
-def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and quality label of the documents outside the held-out fifth."""
+def with_labels(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """Statistics and quality label of the documents outside the held-out fifth."""
     marks = labels.select("doc_id", F.col("quality").alias("label")).where("label IS NOT NULL")
-    return docs.select("doc_id", "text").where(~held_out()).join(marks, "doc_id").select("text", "label")
+    return measured.where(~held_out()).join(marks, "doc_id").select("statistics", "label")
 
 
 def held_out() -> Column:
@@ -193,9 +198,8 @@ def held_out() -> Column:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score and verdict of every document, learned from the labelled ones."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = fit_quality(with_labels(docs, read_table(spark, data_dir, "labels")))
-    scored = score_documents(docs, model)
-    return scored.select(
+    measured = document_statistics(read_table(spark, data_dir, "documents"))
+    model = fit_quality(with_labels(measured, read_table(spark, data_dir, "labels")))
+    return measured.withColumn("score", quality_score(model, F.col("statistics"))).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

@@ -15,13 +15,21 @@ from chunkwise.jobs.common import read_table
 from chunkwise.llm.common import free_name, stage
 from chunkwise.llm.exact_dedup import drop_exact_duplicates
 from chunkwise.llm.packing import packed_documents
-from chunkwise.llm.quality import THRESHOLD, fit_quality, score_documents, with_labels
+from chunkwise.llm.quality import (
+    THRESHOLD,
+    document_statistics,
+    fit_quality,
+    held_out,
+    score_documents,
+    with_labels,
+)
 from chunkwise.llm.simhash import drop_near_duplicates
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, trained on the labelled ones, does not reject."""
-    model = fit_quality(with_labels(docs, read_table(spark, sf_dir, "labels")))
+    measured = document_statistics(docs.where(~held_out()))
+    model = fit_quality(with_labels(measured, read_table(spark, sf_dir, "labels")))
     score = free_name(docs, "score")
     return score_documents(docs, model, score_col=score).where(F.col(score) >= THRESHOLD).drop(score)
 

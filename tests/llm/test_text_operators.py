@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from chunkwise.llm import bpe, exact_dedup, lexicon, packing, quality, sharding, simhash
+from chunkwise.llm.common import text_of
 from chunkwise.llm.components import connected_components
 from chunkwise.llm.language_model import HiddenMarkov, expected_counts, log_likelihoods, score_texts
 
@@ -160,11 +161,12 @@ def test_quality_on_held_out_rows(spark, empty):
     good = "The river runs past the old mill, and people walk there in the evening. "
     rows = [(f"{good * (i % 5 + 1)} {i}", 1) for i in range(120)] + [("buy&&& now### " * (i % 9 + 3), 0) for i in range(60)]
     labelled = spark.createDataFrame([*rows, (None, None), ("", 1)], "text string, label int")
-    model = quality.fit_quality(labelled.where("label IS NULL OR length(text) % 3 > 0"))
+    measured = lambda rows: rows.withColumn("statistics", quality.statistics_column(text_of("text")))
+    model = quality.fit_quality(measured(labelled.where("label IS NULL OR length(text) % 3 > 0")))
     scored = quality.score_documents(labelled.where("length(text) % 3 = 0"), model).collect()
     assert all(0 <= r.score <= 1 for r in scored)
     assert sum((r.score >= 0.3) == (r.label == 1) for r in scored if r.text) > 0.95 * len(scored) - 1
-    assert quality.fit_quality(empty.selectExpr("text", "1 AS label")).levels[0] == 0.5
+    assert quality.fit_quality(measured(empty.selectExpr("text", "1 AS label"))).levels[0] == 0.5
     assert quality.score_documents(empty, model).count() == 0
 
 
