@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chunkwise.functions.labels import composite_key
 from chunkwise.functions.money import exact_cents
 from chunkwise.jobs.common import DEFAULT_WEIGHTS, read_table, table_path
-from chunkwise.operators.position import source_row_ids, source_row_order, with_positions
+from chunkwise.operators.position import join_offsets, source_row_ids, source_row_order, with_positions
 from chunkwise.plans.pipeline import copy_dataset
 from chunkwise.plans.split_plan import check_weights, chunk_lows, chunk_of
 from chunkwise.workspace import fresh_dir, qualify, remove_staged
@@ -95,7 +95,9 @@ def split_each_dataset(
     One global positioning orders rows by dataset and then by user_id, name,
     age (nulls first) and salary; a dataset's first position and row count
     (one row per dataset) turn global positions into positions within the
-    dataset and give each dataset its own plan. Repeated rows are kept once.
+    dataset and give each dataset its own plan. Those few rows go to the tasks,
+    so a dataset with most of the rows is not gathered in one. Repeated rows are
+    kept once.
     """
     check_weights(weights)
     df = user_records(spark, data_dir)
@@ -113,7 +115,7 @@ def split_each_dataset(
     starts = frame.groupBy("dataset").agg(F.min("pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     firsts = frame.groupBy(*cols).agg(F.min("pos").alias("pos"))
     lows = chunk_lows(F.col("_n"), weights)
-    chunked = firsts.join(starts, "dataset").select(
+    chunked = join_offsets(firsts, starts, ["dataset"], starts.count()).select(
         *cols, chunk_of(F.col("pos") - F.col("_start"), lows).alias("chunk_id")
     )
     dest = out_dir or fresh_dir(spark, "users-chunks")

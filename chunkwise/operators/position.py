@@ -100,8 +100,6 @@ def _check_names(df: DataFrame, *names: str) -> None:
 # Input bytes (as the plan estimates them, compressed on disk) per range partition
 # when the data is too big for the session's shuffle partition count.
 BYTES_PER_RANGE_PARTITION = 128 * 1024 * 1024
-# Upper bound on range partitions chosen from the size estimate.
-MAX_RANGE_PARTITIONS = 500_000
 
 
 def range_partition_count(df: DataFrame) -> int | None:
@@ -122,7 +120,7 @@ def range_partition_count(df: DataFrame) -> int | None:
     if size >= unknown:
         return None  # no estimate (e.g. a frame built from local rows)
     default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = min(-(-size // BYTES_PER_RANGE_PARTITION), MAX_RANGE_PARTITIONS)
+    needed = -(-size // BYTES_PER_RANGE_PARTITION)
     return needed if needed > default else None
 
 

@@ -10,7 +10,8 @@ Duplicate rows:
 - ``"first"`` keeps one copy of rows equal in every column (nulls equal), in
   the chunk of its first position. A grouped ``min`` finds it; partial
   aggregation folds copies together before the shuffle, so even a row repeated
-  for a third of the table costs one row per map task.
+  for a third of the table costs one row per map task. The kept rows are then
+  laid out by position again, so that a task writes to few chunks and not to all.
 - ``"keep"`` keeps every row, so each chunk holds exactly its planned size.
 """
 
@@ -84,7 +85,8 @@ def split_positioned(
     lows = [lo for _c, _w, _s, lo, _h in plan]
     cols = list(columns)
     if duplicates == "first":
-        kept = rows.groupBy(*names.cols(cols)).agg(F.min(pos_col).alias(pos_col))
+        firsts = rows.groupBy(*names.cols(cols)).agg(F.min(pos_col).alias(pos_col))
+        kept = firsts.repartitionByRange(pos_col)
     else:
         kept = rows.select(*names.cols(cols), pos_col)
     chunked = kept.select(*names.cols(cols), chunk_of(F.col(pos_col), lows).alias("chunk_id"))

@@ -30,26 +30,32 @@ def overwrite_parquet(df: DataFrame, path: str, *, codec: str | None = None) ->
     writer.parquet(path)
 
 
-# Most chunks whose row counts are observed during the write itself.
-MAX_OBSERVED_CHUNKS = 1000
+# Chunks counted by one sketch, and the values it has room for. A sketch that
+# never runs out of room (it fills to three quarters) counts exactly.
+CHUNKS_PER_SKETCH = 50_000
+SKETCH_ROOM = 131_072
 
 
 def write_chunks(df: DataFrame, path: str, k: int, chunk_col: str = "chunk_id") -> dict[int, int]:
     """Write ``df`` once, partitioned by ``chunk_col``, replacing ``path`` whole.
 
     Returns the rows written per chunk 1..k, counted by the same pass that
-    writes (one conditional count per chunk in an ``Observation``); beyond
-    :data:`MAX_OBSERVED_CHUNKS` chunks the counts come from the written
-    partition column instead. Chunks without rows get no directory. If no row is written at all
-    the result is an empty, unpartitioned dataset that keeps the data columns,
-    so it reads back as zero rows instead of failing.
+    writes. The counting costs a row the same for any ``k`` up to
+    :data:`CHUNKS_PER_SKETCH`. Chunks without rows get no directory. If no row
+    is written at all the result is an empty, unpartitioned dataset that keeps
+    the data columns, so it reads back as zero rows instead of failing.
     """
-    observed = k if k <= MAX_OBSERVED_CHUNKS else 0
+    sketches = {}
+    for low in range(1, k + 1, CHUNKS_PER_SKETCH):
+        here = F.when(F.col(chunk_col).between(low, low + CHUNKS_PER_SKETCH - 1), F.col(chunk_col))
+        sketches[f"from_{low}"] = F.call_function(
+            "approx_top_k", here, F.lit(CHUNKS_PER_SKETCH + 1), F.lit(SKETCH_ROOM)
+        )
     obs = Observation("chunk_rows")
     counted = df.observe(
         obs,
         F.count(F.lit(1)).alias("total"),
-        *[F.count_if(F.col(chunk_col) == i).alias(f"c{i}") for i in range(1, observed + 1)],
+        *[sketch.alias(name) for name, sketch in sketches.items()],
     )
     (
         counted.write.mode("overwrite")
@@ -62,10 +68,7 @@ def write_chunks(df: DataFrame, path: str, k: int, chunk_col: str = "chunk_id")
         data_fields = [f for f in df.schema.fields if f.name != chunk_col]
         write_empty(df.sparkSession, T.StructType(data_fields), path)
         return {i: 0 for i in range(1, k + 1)}
-    if observed == k:
-        return {i: int(stats[f"c{i}"]) for i in range(1, k + 1)}
-    # Many chunks: count the written partition column (no data columns are decoded).
-    per_chunk = dict(df.sparkSession.read.parquet(path).groupBy(chunk_col).count().collect())
+    per_chunk = {item: n for name in sketches for item, n in stats[name]}
     return {i: int(per_chunk.get(i, 0)) for i in range(1, k + 1)}
 
 

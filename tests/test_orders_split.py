@@ -1,8 +1,13 @@
+import glob
+
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from chunkwise.jobs import orders
 from chunkwise.jobs.common import table_path
+from chunkwise.plans.split import split_table
+from chunkwise.sources import parquet
 from chunkwise.workspace import list_names
 
 from helpers import assert_same_rows, duck
@@ -75,17 +80,27 @@ def test_empty_table_writes_readable_dataset(spark, scratch):
     assert list_names(spark, f"{scratch}/out") and not any(n.startswith("chunk_id=") for n in list_names(spark, f"{scratch}/out"))
 
 
-def test_many_chunks_counted_from_the_written_dataset(spark, sf001, scratch, monkeypatch):
-    from pyspark.sql import functions as F
-
-    from chunkwise.plans.split import split_table
-    from chunkwise.sources import parquet
-
-    monkeypatch.setattr(parquet, "MAX_OBSERVED_CHUNKS", 3)
-    df = spark.read.parquet(table_path(sf001, "orders"))
-    result = split_table(df, [1] * 7, [F.col("o_orderkey").asc()], f"{scratch}/out", f"{scratch}/work", duplicates="keep")
+@pytest.mark.parametrize("k, per_sketch", [(7, 3), (1200, 50_000)])
+def test_every_chunk_is_counted_by_the_write(spark, sf001, scratch, monkeypatch, k, per_sketch):
+    monkeypatch.setattr(parquet, "CHUNKS_PER_SKETCH", per_sketch)
+    df = spark.read.parquet(table_path(sf001, "orders")).select("o_orderkey")
+    result = split_table(df, [1] * k, [F.col("o_orderkey").asc()], f"{scratch}/out", f"{scratch}/work", duplicates="keep")
     sizes = {c: s for c, _w, s, _lo, _hi in result.plan}
     assert result.written == sizes and sum(sizes.values()) == 1500
+    back = dict(result.read(spark).groupBy("chunk_id").count().collect())
+    assert back == {c: n for c, n in sizes.items() if n}
+
+
+def test_removing_repeats_keeps_the_number_of_files_low(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(20_000).selectExpr("id DIV 2 AS n")
+        result = split_table(df, [1] * 20, [F.col("n").asc()], f"{scratch}/out", f"{scratch}/work")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = glob.glob(f"{scratch}/out/chunk_id=*/*.parquet")
+    assert sum(result.written.values()) == 10_000
+    assert len(files) <= 8 + 20  # tasks + chunks, not tasks x chunks
 
 
 @pytest.mark.parametrize(
