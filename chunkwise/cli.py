@@ -1,6 +1,7 @@
 """Command line for the batch jobs, meant for ``spark-submit``.
 
     spark-submit chunkwise/cli.py csv-chunks --raw RAW --out OUT --work WORK --weights 10,35,5,30,20
+    spark-submit chunkwise/cli.py csv-file --file FILE --out OUT --work WORK --k 5 --seed 42
     spark-submit chunkwise/cli.py daily --raw RAW --work WORK --published PUB
     spark-submit chunkwise/cli.py users --rows 5000000 --seed 42 --out OUT
     spark-submit chunkwise/cli.py split-parquet --table T --order-by key --out OUT --work WORK
@@ -44,6 +45,15 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--columns")
     p.add_argument("--duplicates", choices=["first", "keep"], default="first")
 
+    p = sub.add_parser("csv-file", help="one CSV file of any size to weighted Parquet chunks")
+    p.add_argument("--file", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--work", required=True)
+    p.add_argument("--weights", type=_weights, help="chunk weights; drawn from the seed if not given")
+    p.add_argument("--k", type=int, default=5)
+    p.add_argument("--seed", type=int, default=42)
+    p.add_argument("--duplicates", choices=["first", "keep"], default="first")
+
     p = sub.add_parser("daily", help="stage, split and publish")
     p.add_argument("--raw", required=True)
     p.add_argument("--work", required=True)
@@ -89,6 +99,13 @@ def main(argv: list[str] | None = None) -> int:
             k=args.k, seed=args.seed, duplicates=args.duplicates,
         )
         result.manifest(spark, "chunk").show(len(result.plan), truncate=False)
+    elif args.command == "csv-file":
+        from chunkwise.plans.convert import split_csv_file
+
+        result = split_csv_file(
+            spark, args.file, args.out, args.work, args.weights, k=args.k, seed=args.seed, duplicates=args.duplicates
+        )
+        result.manifest(spark, "chunk").show(len(result.plan), truncate=False)
     elif args.command == "daily":
         from chunkwise.plans.pipeline import run_daily
 

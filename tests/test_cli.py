@@ -32,3 +32,11 @@ def test_csv_chunks_command_infers_columns(spark, tmp_path):
     assert cli.main(["csv-chunks", "--raw", str(raw), "--out", out, "--work", str(tmp_path / "w"), "--weights", "1,2"]) == 0
     rows = sorted(tuple(r) for r in spark.read.parquet(out).select("id", "name", "extra", "chunk_id").collect())
     assert rows == [("1", "ann", None, 1), ("2", "bo", None, 2), ("3", "cy", "x", 2)]
+
+
+def test_csv_file_command(spark, tmp_path):
+    source, out = tmp_path / "in.csv", str(tmp_path / "out")
+    source.write_text('id,note\n1,"a\nb"\n2,c\n')  # made up for the test
+    command = ["csv-file", "--file", str(source), "--out", out, "--work", str(tmp_path / "w"), "--k", "2"]
+    assert cli.main(command) == cli.main(command) == 0
+    assert {(r.id, r.note) for r in spark.read.parquet(out).collect()} == {("1", "a\nb"), ("2", "c")}
