@@ -80,7 +80,8 @@ def spanning_links(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
     while len(rest) > 1:
         root, rest, queue = rest[0], rest[1:], [rest[0]]
         while queue and len(rest):
-            near = np.bitwise_count(rest ^ queue.pop()) <= radius
+            # Unsigned, since of a negative number the bits of its absolute value would be counted.
+            near = np.bitwise_count((rest ^ queue.pop()).view(np.uint64)) <= radius
             if near.any():
                 reached, rest = rest[near], rest[~near]
                 queue.extend(reached)

@@ -79,13 +79,20 @@ def test_covering_masks_miss_no_pair():
     assert all(any(not flip & (m % (1 << 64)) for m in masks) for flip in flips)
 
 
+def test_links_count_all_64_bits():
+    for bits, near in (((63, 0), True), ((63, 62, 1), True), ((60, 61, 62, 63), False)):
+        flip = np.array([sum(1 << b for b in bits)], np.uint64).view(np.int64)
+        assert bool(simhash.spanning_links(np.append(flip, 0), 3)) == near
+
+
 @pytest.mark.parametrize("block", [2, 2048])
 def test_links_join_all_near_fingerprints(spark, block):
     draw = np.random.default_rng(1)
-    values = [int(v) for v in draw.integers(0, 2**62, 20)]
-    for v in values[:10]:
-        values += [v ^ (1 << int(a)) ^ (1 << int(b)) for a, b in draw.integers(0, 62, (12, 2))]
-    values = sorted(set(values))
+    drawn = draw.integers(0, 2**64, 20, np.uint64)
+    flips = np.uint64(1) << draw.integers(0, 64, (2, 12, 10), np.uint64)
+    flips[:, 0] = np.uint64(1) << np.array([[63], [0]], np.uint64)
+    near = drawn[:10] ^ flips[0] ^ flips[1]
+    values = sorted(set(np.append(drawn, near).view(np.int64).tolist()))
     table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
     found = {r.node: r.component for r in connected_components(simhash.fingerprint_links(table, block=block)).collect()}
     label = {v: v for v in values}
@@ -93,7 +100,7 @@ def test_links_join_all_near_fingerprints(spark, block):
     while changed:
         changed = False
         for a, b in combinations(values, 2):
-            if (a ^ b).bit_count() <= 3 and label[a] != label[b]:
+            if ((a ^ b) % 2**64).bit_count() <= 3 and label[a] != label[b]:
                 label[a] = label[b] = min(label[a], label[b])
                 changed = True
     assert {v: found.get(v, v) for v in values} == label
