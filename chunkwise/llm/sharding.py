@@ -2,10 +2,12 @@
 
 Karmarkar-Karp differencing holds partial partitions: lists of one sum per
 shard. It repeatedly takes the two with the largest spread and adds them in
-opposite order, so that large sums meet small ones. Groups are differenced in
-buckets of bounded size, in parallel; what a bucket leaves is again a partial
-partition, and those are differenced in the same way, level by level, until
-one is left.
+opposite order, so that large sums meet small ones.
+
+One pass places everything, so that small groups can fill up the shards beside
+a large one. To keep that pass small whatever the number of groups, most small
+ones are bundled first. Bundles differ in size, and some small groups stay
+alone, which leaves pieces of every size to even out the rest.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from chunkwise.llm.common import free_name, stage, text_of
 
 SHARDS = 40
 ROW_BYTES = 16  # counted for every document besides its text
-BUCKET_ITEMS = 5000
+BUCKET_ITEMS = 5000  # the pass places three times as many pieces at most, give or take the draw
 CELL_ROWS = 2000
 
 
@@ -61,33 +63,30 @@ def difference(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return result, values[-1]
 
 
-def _difference_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("item", ignore_index=True)
-    places, total = difference(np.stack(rows["sums"]))
-    return pd.DataFrame({"item": rows["item"], "bucket": rows["bucket"], "places": list(places),
-                         "total": [total] + [None] * (len(rows) - 1)})
+def _deal(shards: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("piece", ignore_index=True)
+        sums = np.zeros((len(rows), shards), np.int64)
+        sums[:, 0] = rows["bytes"]
+        return pd.DataFrame({"piece": rows["piece"], "shard": difference(sums)[0][:, 0]})
+
+    return run
 
 
 def balanced_shards(groups: DataFrame, shards: int = SHARDS, bucket_items: int = BUCKET_ITEMS) -> DataFrame:
-    """Columns ``item`` and ``shard`` for groups given as ``item`` (string) and ``bytes``."""
-    first = F.array(F.col("bytes"), *[F.lit(0).cast("long")] * (shards - 1))
-    items = groups.select("item", first.alias("sums"))
-    placed, count = None, groups.count()
-    while True:
-        buckets = max(1, -(-count // bucket_items))
-        bucketed = items.withColumn("bucket", F.pmod(F.xxhash64("item"), F.lit(buckets)).cast("string"))
-        level = stage(bucketed.groupBy("bucket").applyInPandas(
-            _difference_bucket, "item string, bucket string, places array<int>, total array<long>"), "shares")
-        if placed is None:
-            placed = level.select("item", "bucket", F.col("places")[0].alias("shard"))
-        else:
-            above = level.select(F.col("item").alias("bucket"), F.col("bucket").alias("above"), "places")
-            placed = placed.join(above, "bucket").select(
-                "item", F.col("above").alias("bucket"), F.col("places")[F.col("shard")].alias("shard"))
-        if buckets == 1:
-            return placed.select("item", "shard")
-        items = level.where("total IS NOT NULL").select(F.col("bucket").alias("item"), F.col("total").alias("sums"))
-        count = buckets
+    """Columns ``item`` and ``shard`` for groups given as ``item`` (string) and ``bytes``.
+
+    Groups above the total divided by ``bucket_items`` are placed on their own,
+    and so are about ``bucket_items`` others; the rest go into as many bundles.
+    """
+    count, total = groups.agg(F.count(F.lit(1)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    draws = [F.pmod(F.xxhash64("item", F.lit(i)), F.lit(1 << 32)) / (1 << 32) for i in range(2)]
+    alone = (F.col("bytes") > total / bucket_items) | (draws[0] * count < bucket_items)
+    bundle = F.floor(F.sqrt(draws[1]) * bucket_items).cast("string")  # by the root, their sizes rise evenly from 0
+    pieces = groups.withColumn("piece", F.when(alone, F.concat(F.lit("="), "item")).otherwise(bundle))
+    dealt = stage(pieces.groupBy("piece").agg(F.sum("bytes").alias("bytes")).groupBy().applyInPandas(
+        _deal(shards), "piece string, shard int"), "shares")
+    return pieces.join(F.broadcast(dealt), "piece").select("item", "shard")
 
 
 def shard_documents(

@@ -164,6 +164,14 @@ def test_shards_over_several_levels(spark):
     assert len(sums) == 4 and max(sums) - min(sums) <= 101
 
 
+def test_small_groups_fill_up_beside_a_large_one(spark):
+    large = 3000  # 2% of all bytes, with an even share of 2.5%
+    groups = spark.range(3000).selectExpr("cast(id AS string) AS item", f"if(id = 7, {large}, id * 37 % 97 + 1) AS bytes")
+    dealt = sharding.balanced_shards(groups, 40, bucket_items=200).join(groups, "item").groupBy("shard").sum("bytes")
+    sums = [r[1] for r in dealt.collect()]
+    assert len(sums) == 40 and max(sums) - min(sums) <= 97
+
+
 def test_quality_on_held_out_rows(spark, empty):
     good = "The river runs past the old mill, and people walk there in the evening. "
     rows = [(f"{good * (i % 5 + 1)} {i}", 1) for i in range(120)] + [("buy&&& now### " * (i % 9 + 3), 0) for i in range(60)]
