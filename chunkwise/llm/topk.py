@@ -101,9 +101,10 @@ def _search(width: int, k: int):
                 queries, vectors = (np.frombuffer(d).reshape(-1, width) for d in (data[1], data[3]))
                 places, scores = best_matches(query_ids, queries, ids, vectors, k)
                 rows, ranks = np.nonzero(scores > -np.inf)
-                found = (block << 32) + rows, query_ids[rows], ids[places[rows, ranks]], scores[rows, ranks]
+                found = (np.full(len(rows), block), rows, query_ids[rows], ids[places[rows, ranks]],
+                         scores[rows, ranks])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in found], names=["query", "query_id", "vec_id", "score"])
+                    [pa.array(c) for c in found], names=["block", "place", "query_id", "vec_id", "score"])
 
     return run
 
@@ -139,8 +140,8 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = K, id_col: str
     asked = asked.toDF("key", "row", "query_ids", "queries").withColumn("column", every_column)
     pairs = offered.withColumn("column", column).withColumn("row", every_row).join(asked, ["row", "column"])
     found = pairs.select("key", "query_ids", "queries", "ids", "vectors").mapInArrow(
-        _search(width, k), "query long, query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+        _search(width, k), "block long, place long, query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("block", "place").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -31,6 +31,19 @@ def test_best_matches_equal_brute_force():
         assert [(-s, int(ids[p])) for s, p in zip(scores[i], places[i])] == ranked
 
 
+def test_search_over_several_blocks_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 16)
+    vectors = np.random.default_rng(6).integers(-3, 4, (90, 5)).astype(float)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in topk.top_matches(table.where("vec_id < 60"), table, k=4).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    assert len(found) == 60
+    for i, matches in found.items():
+        ranked = sorted((-float(vectors[i] @ v), j) for j, v in enumerate(vectors) if j != i)[:4]
+        assert sorted(matches) == [(n + 1, j, -s) for n, (s, j) in enumerate(ranked)]
+
+
 def test_vectors_with_gaps_take_no_part(spark):
     rows = [(0, [1.0, 2.0]), (1, [1.0]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (5, [float("inf")]),
             (None, [9.0, 9.0]), (6, []), (7, [1.0, 2.0]), (7, [1.0, 2.0])]
