@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from chunkwise.functions import names
 from chunkwise.jobs.common import read_table
@@ -47,6 +49,20 @@ def byte_level_encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def text_encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """A function from any text to its token ids, for the same tokenizers as :func:`byte_level_encoding`."""
+    encoding = byte_level_encoding(definition)
+    tokenizer = cache(lambda: Tokenizer.from_str(definition))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # about a million white-space characters in a row exceed the split pattern's stack
+            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 class WindowPacker:
     """Places pieces (document, start, ids) into windows; gives back windows once full."""
 
@@ -95,7 +111,7 @@ class WindowPacker:
 
 def _pack(definition: str, window: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(definition)
+        encode = text_encoder(definition)
         packer = WindowPacker(window)
         sequence = TaskContext.get().partitionId() << 40
         ids_type = id_name = None
@@ -120,8 +136,7 @@ def _pack(definition: str, window: int, end_id: int):
             for batch in batches:
                 ids_type, id_name = batch.column(1).type, batch.schema.names[1]
                 for text, doc in zip(batch.column(0), batch.column(1).to_pylist()):
-                    ids = encoding.encode_to_numpy(text.as_py(), allowed_special="all")
-                    ids = np.append(ids, end_id).astype("<u4")
+                    ids = np.append(encode(text.as_py()), end_id).astype("<u4")
                     for start in range(0, len(ids), window):
                         yield doc, start, ids[start : start + window], len(ids)
 

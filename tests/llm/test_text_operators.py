@@ -141,6 +141,14 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packing_takes_very_long_white_space(spark):
+    path = tokenizer_path("byte_bpe_50k.json")
+    text = "one" + " " * 2_000_000 + "two<|endoftext|>"
+    packed = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).collect()
+    ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in sorted(packed, key=lambda p: p.start)])
+    assert ids.tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_shards_are_even_and_keep_groups(spark, docs, empty):
     many = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', cast(id * 7919 % 1009 AS int)) AS text")
     found = sharding.shard_documents(many, shards=8).collect()
