@@ -55,6 +55,7 @@ ARTICLE, WRAPPER, UNKNOWN, BOILERPLATE = "article", "wrapper", "unknown", "boile
 MARK_COST = 400
 OUTSIDE_COST = 100  # an unmarked block on a page that has a marked article
 TEXT_COST = 150  # the most that a block's length, links and punctuation count
+DOUBTED_BLOCKS = 20  # so many blocks on either side are taken as chance
 NEXT_TIE = 50
 ELEMENT_TIE = 50
 
@@ -292,8 +293,9 @@ def learn_text_costs(pages: DataFrame, html_col: str = "html") -> dict[int, int]
     total = {side: 1 + sum(n for (_, good), n in seen.items() if good == side) for side in (True, False)}
     costs = {}
     for cell in {cell for cell, _ in seen}:
-        share = {side: (seen.get((cell, side), 0) + 1) / total[side] for side in total}
-        costs[cell] = max(-TEXT_COST, min(TEXT_COST, round(100 * log(share[True] / share[False]))))
+        good, bad = seen.get((cell, True), 0) * total[False] / total[True], seen.get((cell, False), 0)
+        odds = (good + DOUBTED_BLOCKS) / (bad + DOUBTED_BLOCKS)
+        costs[cell] = max(-TEXT_COST, min(TEXT_COST, round(100 * log(odds))))
     return costs
 
 

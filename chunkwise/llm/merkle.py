@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from chunkwise.functions import names
 from chunkwise.llm.common import free_name, stage
@@ -120,13 +121,13 @@ def path_digest(path: bytes) -> str:
     return _joined(*(sibling for side, sibling in _steps(path) if side != ALONE)).hex()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def folded_root(leaf: pd.Series, path: pd.Series) -> pd.Series:
     """:func:`fold_path` over columns."""
     return pd.Series([fold_path(x, p) for x, p in zip(leaf, path)], dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def proof_digest(path: pd.Series) -> pd.Series:
     """:func:`path_digest` over a column."""
     return pd.Series([path_digest(p) for p in path], dtype=object)
