@@ -54,6 +54,7 @@ ARTICLE, WRAPPER, UNKNOWN, BOILERPLATE = "article", "wrapper", "unknown", "boile
 # Costs in hundredths. A mark outweighs everything else together; the rest decides where marks are missing.
 MARK_COST = 400
 OUTSIDE_COST = 100  # an unmarked block on a page that has a marked article
+DOUBT_COST = 25  # an unmarked block elsewhere is kept unless more speaks against it
 TEXT_COST = 150  # the most that a block's length, links and punctuation count
 DOUBTED_BLOCKS = 20  # so many blocks on either side are taken as chance
 NEXT_TIE = 50
@@ -263,8 +264,8 @@ def element_ties(blocks: list[Block], parents: list[int]) -> list[tuple[int, int
 def main_text(html: str, text_costs: dict[int, int]) -> str:
     """The article's blocks, one to a line."""
     blocks, parents = read_page(html)
-    outside = -OUTSIDE_COST if any(b.kind == ARTICLE for b in blocks) else 0
-    marks = {ARTICLE: MARK_COST, UNKNOWN: outside, WRAPPER: -MARK_COST, BOILERPLATE: -MARK_COST}
+    unknown = -OUTSIDE_COST if any(b.kind == ARTICLE for b in blocks) else DOUBT_COST
+    marks = {ARTICLE: MARK_COST, UNKNOWN: unknown, WRAPPER: -MARK_COST, BOILERPLATE: -MARK_COST}
     scores = [marks[b.kind] + text_costs.get(text_cell(b), 0) for b in blocks]
     ties = [(i, i + 1, NEXT_TIE) for i in range(len(blocks) - 1)] + element_ties(blocks, parents)
     kept = least_cut(scores + [0] * len(parents), ties)
