@@ -26,9 +26,9 @@ def _columns(spark, text: str | None, raw: str) -> list[str]:
     """Columns named on the command line, else every name in the files' headers."""
     if text:
         return [c.strip() for c in text.split(",")]
-    from chunkwise.sources.landed import header_columns, list_csv_files
+    from chunkwise.sources.landed import folder_columns
 
-    return header_columns(list_csv_files(spark, raw))
+    return folder_columns(spark, raw)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwise.functions import names
-from chunkwise.sources.landed import GOOD_KINDS, list_csv_files, parse_csv_files, relative_paths
-from chunkwise.workspace import exists, fresh_dir, qualify, remove_staged
+from chunkwise.sources.landed import GOOD_KINDS, list_csv_files, parse_folder
+from chunkwise.workspace import exists, fresh_dir, remove_staged
 
 DAY = "extract_day"
 
@@ -27,21 +27,14 @@ def extract_day(path: str = "path") -> Column:
     return F.replace(text, F.lit("/"), F.lit("-")).try_cast("date")
 
 
-def _files_of(spark: SparkSession, raw_root: str, folders: list[str]) -> DataFrame:
-    """Path and content of the files right in these folders; others are not opened."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-    content = files.load([f"{raw_root.rstrip('/')}/{folder}" for folder in folders]).select("path", "content")
-    return relative_paths(content, qualify(spark, raw_root).rstrip("/") + "/")
-
-
 def reload_days(spark: SparkSession, raw_root: str, out_dir: str, state_dir: str, columns: Sequence[str]) -> list:
     """Bring ``out_dir`` up to date with the files under ``raw_root``; returns the days rebuilt.
 
     ``out_dir`` is partitioned by ``extract_day`` and holds each distinct record
     of a day once. Days without new files are not written, and a day keeps its
     earlier rows if the run fails. Files that break the quoting rules add no
-    records. ``state_dir`` keeps the list of loaded files. A day left without
-    any record by a changed file keeps its earlier rows.
+    records. ``state_dir`` keeps the list of loaded files. A day that a changed file
+    leaves without any record is emptied.
     """
     listed, loaded = fresh_dir(spark, "landed-list"), f"{state_dir.rstrip('/')}/loaded-files"
     # Written down first: files that land during the run are left to the next one.
@@ -55,14 +48,20 @@ def reload_days(spark: SparkSession, raw_root: str, out_dir: str, state_dir: str
     folder = F.regexp_replace("path", "[^/]*$", "")
     found_days = changed.select(DAY, folder.alias("folder")).distinct().collect()  # a row for each folder of a day
     if found_days:
-        content = _files_of(spark, raw_root, [r.folder for r in found_days])
-        records = parse_csv_files(content, columns).where(F.col("kind").isin(GOOD_KINDS))
+        parsed = parse_folder(spark, raw_root, columns, folders=[r.folder for r in found_days])
+        records = parsed.where(F.col("kind").isin(GOOD_KINDS))
         distinct = records.select(*names.cols(columns), extract_day().alias(DAY)).distinct()
+        written = Observation()
         # Few files for each day, while Spark still splits a very large day.
         (
-            distinct.hint("rebalance", F.col(DAY)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(out_dir)
+            distinct.hint("rebalance", F.col(DAY)).observe(written, F.collect_set(DAY).alias("days"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(out_dir)
         )
+        for day in {r[DAY] for r in found_days} - set(written.get["days"]):
+            # A write that replaces partitions leaves those without rows as they were.
+            partition = f"{out_dir.rstrip('/')}/{DAY}={day}"
+            if exists(spark, partition):
+                spark.createDataFrame([], distinct.drop(DAY).schema).write.mode("overwrite").parquet(partition)
         new.select(found.columns).write.mode("append").parquet(loaded)
     remove_staged(spark, listed)
     return sorted({r[DAY] for r in found_days})

@@ -51,16 +51,27 @@ def test_failed_run_keeps_rows_and_is_repeated(spark, folders, monkeypatch):
     reload_days(spark, *folders, COLUMNS)
     land(raw, "2024/01/01/b.csv", "id,name\n2,bo\n")
 
-    def failing(files, columns):
+    def failing(*args, **options):
         from pyspark.sql import functions as F
 
-        return parse(files, columns).withColumn("id", F.raise_error(F.lit("stopped by the test")).cast("string"))
+        return parse(*args, **options).withColumn("id", F.raise_error(F.lit("stopped by the test")).cast("string"))
 
-    parse = day_reload.parse_csv_files
+    parse = day_reload.parse_folder
     with monkeypatch.context() as patched:
-        patched.setattr(day_reload, "parse_csv_files", failing)
+        patched.setattr(day_reload, "parse_folder", failing)
         with pytest.raises(Exception, match="stopped by the test"):
             reload_days(spark, *folders, COLUMNS)
     assert rows(spark, out) == [("1", "ann", FIRST)]
     assert reload_days(spark, *folders, COLUMNS) == [FIRST]
     assert rows(spark, out) == [("1", "ann", FIRST), ("2", "bo", FIRST)]
+
+
+def test_day_left_without_records_is_emptied(spark, folders):
+    raw, out, _ = folders
+    land(raw, "2024/01/01/a.csv", "id,name\n1,ann\n")
+    land(raw, "2024/01/02/b.csv", "id,name\n2,bo\n")
+    reload_days(spark, *folders, COLUMNS)
+    land(raw, "2024/01/01/a.csv", "id,name\n")
+    os.utime(f"{raw}/2024/01/01/a.csv", (2e9, 2e9))  # a later delivery under the same name
+    assert reload_days(spark, *folders, COLUMNS) == [FIRST]
+    assert rows(spark, out) == [("2", "bo", SECOND)]
