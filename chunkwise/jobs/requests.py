@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chunkwise.jobs.common import DEFAULT_SEED, DEFAULT_WEIGHTS, read_table
 from chunkwise.operators.duplicates import bag_difference, first_occurrences, key_versions, repeated_rows
 from chunkwise.operators.position import (
+    REPEAT,
     Positioned,
     source_row_ids,
     source_row_order,
@@ -163,14 +164,19 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positioned_requests(
-    spark: SparkSession, data_dir: str, key_first: Sequence[str] = (), work_dir: str | None = None
+    spark: SparkSession, data_dir: str, key_first: Sequence[str] = (), work_dir: str | None = None,
+    mark_repeats: bool = False,
 ) -> tuple[Positioned, list[str]]:
-    """service_requests with exact positions; ``key_first`` columns lead the order."""
+    """service_requests with exact positions; ``key_first`` columns lead the order.
+
+    ``mark_repeats`` adds ``_repeat``, true for every copy of a row but the first.
+    """
     df = requests(spark, data_dir)
     cols = df.columns
     lead = list(key_first)
     order = text_order(lead + [c for c in cols if c not in lead]) + source_row_order()
-    positioned = with_positions(source_row_ids(df), order, work_dir or fresh_dir(spark, "requests-order"))
+    positioned = with_positions(
+        source_row_ids(df), order, work_dir or fresh_dir(spark, "requests-order"), repeats_of=cols if mark_repeats else None)
     return positioned, cols
 
 
@@ -216,20 +222,19 @@ def distinct_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen_between(spark: SparkSession, data_dir: str, lo: int | None = None, size: int | None = None) -> DataFrame:
     """Distinct rows first seen at positions ``lo .. lo+size-1`` (default N/3 and N/5)."""
-    positioned, cols = positioned_requests(spark, data_dir)
+    positioned, cols = positioned_requests(spark, data_dir, mark_repeats=True)
     n = positioned.n_rows
     lo = n // 3 if lo is None else lo
     size = n // 5 if size is None else size
-    firsts = first_occurrences(positioned.frame, cols)
-    return firsts.where((F.col("first_pos") >= lo) & (F.col("first_pos") < lo + size)).select(*cols, "first_pos")
+    seen = positioned.frame.where(~F.col(REPEAT) & (F.col("pos") >= lo) & (F.col("pos") < lo + size))
+    return seen.select(*cols, F.col("pos").alias("first_pos"))
 
 
 def first_seen_from(spark: SparkSession, data_dir: str, lo: int | None = None) -> DataFrame:
     """Distinct rows first seen at or after position ``lo`` (default N/2): a split's last chunk."""
-    positioned, cols = positioned_requests(spark, data_dir)
+    positioned, cols = positioned_requests(spark, data_dir, mark_repeats=True)
     lo = positioned.n_rows // 2 if lo is None else lo
-    firsts = first_occurrences(positioned.frame, cols)
-    return firsts.where(F.col("first_pos") >= lo).select(*cols, "first_pos")
+    return positioned.frame.where(~F.col(REPEAT) & (F.col("pos") >= lo)).select(*cols, F.col("pos").alias("first_pos"))
 
 
 def split_requests(
@@ -240,7 +245,7 @@ def split_requests(
 ) -> SplitResult:
     """Split service_requests into weighted chunks along the row order, written once."""
     work = fresh_dir(spark, "requests-order")
-    positioned, cols = positioned_requests(spark, data_dir, work_dir=work)
+    positioned, cols = positioned_requests(spark, data_dir, work_dir=work, mark_repeats=duplicates == "first")
     result = split_positioned(
         positioned.frame, positioned.n_rows, weights, cols, fresh_dir(spark, "requests-chunks"),
         duplicates=duplicates,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chunkwise.functions.labels import composite_key
 from chunkwise.functions.money import exact_cents
 from chunkwise.jobs.common import DEFAULT_WEIGHTS, read_table, table_path
-from chunkwise.operators.position import join_offsets, source_row_ids, source_row_order, with_positions
+from chunkwise.operators.position import REPEAT, join_offsets, source_row_ids, source_row_order, with_positions
 from chunkwise.plans.pipeline import copy_dataset
 from chunkwise.plans.split_plan import check_weights, chunk_lows, chunk_of
 from chunkwise.workspace import fresh_dir, qualify, remove_staged
@@ -110,10 +110,10 @@ def split_each_dataset(
         F.col("salary").asc_nulls_first(),
     ] + source_row_order()
     work = fresh_dir(spark, "users-order")
-    positioned = with_positions(source_row_ids(df), order, work)
+    positioned = with_positions(source_row_ids(df), order, work, repeats_of=cols)
     frame = positioned.frame
     starts = frame.groupBy("dataset").agg(F.min("pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    firsts = frame.groupBy(*cols).agg(F.min("pos").alias("pos"))
+    firsts = frame.where(~F.col(REPEAT))
     lows = chunk_lows(F.col("_n"), weights)
     chunked = join_offsets(firsts, starts, ["dataset"], starts.count()).select(
         *cols, chunk_of(F.col("pos") - F.col("_start"), lows).alias("chunk_id")

@@ -15,21 +15,32 @@ stage holds more than one range partition, so a key that repeats for a third
 of the table still spreads over many tasks as long as the order includes a
 tie-breaker (such as the source file and row index) that tells the copies
 apart.
+
+Where the order puts equal rows next to each other, the staging pass can also
+mark repeats: each row is compared with the one before it, and across
+partitions by a digest of the rows at their ends. Removing repeats then takes a
+filter, not another grouping of whole rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chunkwise.functions import names
+from chunkwise.workspace import ship_with_tasks
 
 PART = "_part"
 SEQ = "_seq"
 BASE = "_base"
+REPEAT = "_repeat"  # whether a row equals the one before it
 
 
 def text_order(columns: Sequence[str]) -> list[Column]:
@@ -124,21 +135,61 @@ def range_partition_count(df: DataFrame) -> int | None:
     return needed if needed > default else None
 
 
+def _equal(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Where two columns agree; null equals null and NaN equals NaN."""
+    same = pc.or_(pc.fill_null(pc.equal(left, right), False), pc.and_(pc.is_null(left), pc.is_null(right)))
+    if pa.types.is_floating(left.type):
+        same = pc.or_(same, pc.fill_null(pc.and_(pc.is_nan(left), pc.is_nan(right)), False))
+    return same.to_numpy(zero_copy_only=False)
+
+
+def _mark_repeats(columns: Sequence[int], output: Sequence[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            compared = batch.select(columns)  # by place
+            repeat = np.ones(batch.num_rows, bool)
+            for column in compared.columns:
+                repeat[1:] &= _equal(column.slice(1), column.slice(0, batch.num_rows - 1))
+            repeat[0] = last is not None and all(
+                _equal(a.slice(0, 1), b)[0] for a, b in zip(compared.columns, last.columns))
+            last = compared.slice(batch.num_rows - 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(repeat)], names=output)
+
+    return run
+
+
+def can_mark_repeats(df: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether all ``columns`` are of plain types, which neighbours can be compared in."""
+    nested = (T.ArrayType, T.StructType, T.MapType, T.VariantType)
+    return not any(isinstance(df.schema[c].dataType, nested) for c in columns)
+
+
 def _staged_sort(
-    df: DataFrame, order_by: Sequence[Column], work_dir: str, num_partitions: int | None
+    df: DataFrame, order_by: Sequence[Column], work_dir: str, num_partitions: int | None,
+    repeats_of: Sequence[str] | None = None, ties_by: Sequence[Column] = (),
 ) -> DataFrame:
-    """Write ``df`` range partitioned and sorted on ``order_by``; read it back.
+    """Write ``df`` range partitioned on ``order_by`` and sorted on it and ``ties_by``; read it back.
 
     The result carries ``_part`` (the range partition) and ``_seq`` (the
-    partition number shifted left 33 bits plus the row's place in it).
+    partition number shifted left 33 bits plus the row's place in it), and with
+    ``repeats_of`` also ``_repeat``, which is false for a partition's first row.
     """
-    _check_names(df, PART, SEQ, BASE)
+    _check_names(df, PART, SEQ, BASE, REPEAT)
     num_partitions = num_partitions or range_partition_count(df)
     if num_partitions:
         ranged = df.repartitionByRange(num_partitions, *order_by)
     else:
         ranged = df.repartitionByRange(*order_by)
-    staged = ranged.sortWithinPartitions(*order_by).select(
+    ranged = ranged.sortWithinPartitions(*order_by, *ties_by)
+    if repeats_of is not None:
+        places = [ranged.columns.index(c) for c in repeats_of]
+        marked = T.StructType([*ranged.schema, T.StructField(REPEAT, T.BooleanType())])
+        # mapInArrow cannot take names with dots, so columns go in under plain ones.
+        ranged = ranged.toDF(*(f"c{i}" for i in range(len(ranged.columns)))).mapInArrow(_mark_repeats(places, marked.names), marked)
+    staged = ranged.select(
         "*",
         F.spark_partition_id().alias(PART),
         F.monotonically_increasing_id().alias(SEQ),
@@ -147,6 +198,19 @@ def _staged_sort(
     return df.sparkSession.read.parquet(work_dir)
 
 
+def _continued(staged: DataFrame, columns: Sequence[str]) -> set[int]:
+    """The range partitions that begin with the row that the one before them ends with."""
+    digest = F.md5(F.to_json(F.struct(*names.cols(columns))))
+    ends = staged.groupBy(PART).agg(F.min(SEQ).alias("first"), F.max(SEQ).alias("last"))  # two rows of each partition
+    ends = ends.select("first", F.explode(F.array("first", "last")).alias(SEQ))
+    ends = ends.select(SEQ, (F.col(SEQ) == F.col("first")).alias("is_first"))
+    rows = staged.join(F.broadcast(ends), SEQ).select(PART, "is_first", digest.alias("digest")).distinct().collect()
+    firsts = {r[PART]: r.digest for r in rows if r.is_first}
+    lasts = {r[PART]: r.digest for r in rows if not r.is_first}
+    parts = sorted(firsts)
+    return {part for before, part in zip(parts, parts[1:]) if lasts.get(before, firsts[before]) == firsts[part]}
+
+
 def with_positions(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -154,29 +218,34 @@ def with_positions(
     *,
     pos_col: str = "pos",
     num_partitions: int | None = None,
+    repeats_of: Sequence[str] | None = None,
+    ties_by: Sequence[Column] = (),
 ) -> Positioned:
     """Add ``pos_col``: each row's 0-based place in ``order_by``, with no gaps.
 
     Rows that tie on ``order_by`` get consecutive positions in an arbitrary
-    order; add a tie-breaker to the order to fix it.
+    order, or follow ``ties_by`` if given. Columns there are no part of the
+    range keys, so rows that tie on ``order_by`` stay in one partition. With ``repeats_of``,
+    ``_repeat`` tells whether a row equals the one before it in these columns,
+    for an order that puts such rows next to each other.
     """
     _check_names(df, pos_col)
     spark = df.sparkSession
-    staged = _staged_sort(df, order_by, work_dir, num_partitions)
+    staged = _staged_sort(df, order_by, work_dir, num_partitions, repeats_of, ties_by)
     sizes = sorted(
         (r[0], r[1]) for r in staged.groupBy(PART).count().collect()
     )  # one row per range partition
+    continued = set() if repeats_of is None else _continued(staged, repeats_of)
     bases, running = [], 0
     for part, size in sizes:
-        bases.append((part, running - (part << 33)))
+        bases.append((part, running - (part << 33), part in continued))
         running += size
-    offsets = spark.createDataFrame(bases, f"{PART} int, {BASE} long")
-    frame = (
-        staged.join(F.broadcast(offsets), PART)
-        .withColumn(pos_col, F.col(BASE) + F.col(SEQ))
-        .drop(PART, SEQ, BASE)
-    )
-    return Positioned(frame, running)
+    offsets = spark.createDataFrame(bases, f"{PART} int, {BASE} long, _continued boolean")
+    frame = staged.join(F.broadcast(offsets), PART).withColumn(pos_col, F.col(BASE) + F.col(SEQ))
+    if repeats_of is not None:
+        is_first = F.col(SEQ) == F.shiftleft(F.col(PART).cast("long"), 33)
+        frame = frame.withColumn(REPEAT, F.col(REPEAT) | (F.col("_continued") & is_first))
+    return Positioned(frame.drop(PART, SEQ, BASE, "_continued"), running)
 
 
 def with_running_offsets(
@@ -238,3 +307,6 @@ def top_rows(df: DataFrame, order_by: Sequence[Column], n: int, groups: int | No
     tagged = df.withColumn("_grp", F.spark_partition_id() % F.lit(max(1, g)))
     ranked = tagged.withColumn("_rank", F.row_number().over(Window.partitionBy("_grp").orderBy(*order_by)))
     return ranked.where(F.col("_rank") <= n).drop("_grp", "_rank").orderBy(*order_by).limit(n)
+
+
+ship_with_tasks(__name__)

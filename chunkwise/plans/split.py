@@ -8,10 +8,12 @@ Spark jobs does not depend on the number of chunks.
 Duplicate rows:
 
 - ``"first"`` keeps one copy of rows equal in every column (nulls equal), in
-  the chunk of its first position. A grouped ``min`` finds it; partial
-  aggregation folds copies together before the shuffle, so even a row repeated
-  for a third of the table costs one row per map task. The kept rows are then
-  laid out by position again, so that a task writes to few chunks and not to all.
+  the chunk of its first position. Where the order puts equal rows next to each
+  other, positioning has marked the repeats and they are filtered out.
+  Otherwise a grouped ``min`` finds the first copies; partial aggregation folds
+  copies together before the shuffle, so even a row repeated for a third of the
+  table costs one row per map task. The kept rows are then laid out by position
+  again, so that a task writes to few chunks and not to all.
 - ``"keep"`` keeps every row, so each chunk holds exactly its planned size.
 """
 
@@ -26,7 +28,7 @@ from pyspark.sql import types as T
 
 from chunkwise.functions import names
 from chunkwise.functions.labels import chunk_label
-from chunkwise.operators.position import with_positions
+from chunkwise.operators.position import REPEAT, can_mark_repeats, text_order, with_positions
 from chunkwise.plans.split_plan import check_weights, chunk_bounds, chunk_of
 from chunkwise.sources.parquet import read_chunks, write_chunks
 
@@ -75,7 +77,8 @@ def split_positioned(
     """Split rows that already carry exact positions in ``pos_col``.
 
     ``n_rows`` is the number of positioned rows, repeats included; ``columns``
-    are the data columns to write.
+    are the data columns to write. Rows positioned with ``repeats_of`` need no
+    further grouping to lose their repeats.
     """
     if duplicates not in DUPLICATE_MODES:
         raise ValueError(f"duplicates must be one of {DUPLICATE_MODES}, got {duplicates!r}")
@@ -84,11 +87,13 @@ def split_positioned(
     plan = chunk_bounds(n_rows, weights)
     lows = [lo for _c, _w, _s, lo, _h in plan]
     cols = list(columns)
-    if duplicates == "first":
+    if duplicates == "first" and REPEAT in rows.columns:
+        kept = rows.where(~F.col(REPEAT))
+    elif duplicates == "first":
         firsts = rows.groupBy(*names.cols(cols)).agg(F.min(pos_col).alias(pos_col))
         kept = firsts.repartitionByRange(pos_col)
     else:
-        kept = rows.select(*names.cols(cols), pos_col)
+        kept = rows
     chunked = kept.select(*names.cols(cols), chunk_of(F.col(pos_col), lows).alias("chunk_id"))
     written = write_chunks(chunked, out_dir, len(plan))
     schema = T.StructType([rows.schema[c] for c in cols])
@@ -122,14 +127,20 @@ def split_table(
     """Split ``df`` along ``order_by`` into ``len(weights)`` chunks at ``out_dir``.
 
     ``columns`` (default: all of ``df``) are written; ``order_by`` may also use
-    tie-break columns of ``df`` that are not written. ``work_dir`` receives the
-    staged, sorted copy used for positions.
+    tie-break columns of ``df`` that are not written. Without such columns, rows
+    that tie follow each other by all their columns' text. ``work_dir`` receives
+    the staged, sorted copy used for positions.
     """
     check_weights(weights)
     if duplicates not in DUPLICATE_MODES:
         raise ValueError(f"duplicates must be one of {DUPLICATE_MODES}, got {duplicates!r}")
     cols = list(columns) if columns is not None else list(df.columns)
-    positioned = with_positions(df, order_by, work_dir, num_partitions=num_partitions)
+    repeats_of, ties_by = None, []
+    if set(cols) == set(df.columns) and can_mark_repeats(df, cols):
+        ties_by = text_order(cols)
+        repeats_of = cols if duplicates == "first" else None
+    positioned = with_positions(
+        df, order_by, work_dir, num_partitions=num_partitions, repeats_of=repeats_of, ties_by=ties_by)
     return split_positioned(
         positioned.frame, positioned.n_rows, weights, cols, out_dir, duplicates=duplicates
     )

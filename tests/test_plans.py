@@ -60,3 +60,18 @@ def test_range_partitions_sized_from_input(spark, sf01, monkeypatch):
     monkeypatch.setattr(position, "BYTES_PER_RANGE_PARTITION", 64 * 1024)
     n = position.range_partition_count(df)
     assert n is not None and n > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_repeats_are_dropped_without_another_shuffle(spark, tmp_path):
+    from chunkwise.operators.position import REPEAT, text_order, with_positions
+
+    nan, rows = float("nan"), []
+    for value in (None, 0.5, nan):
+        rows += [("a", value), (None, value), ("b", value)] * 30
+    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    order = [*text_order(["k", "v"]), F.rand(3)]  # the last part spreads copies over range partitions
+    marked = with_positions(df, order, str(tmp_path / "w"), num_partitions=7, repeats_of=["k", "v"]).frame
+    kept = marked.where(~F.col(REPEAT))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.pos for r in kept.collect()) == list(range(0, 270, 30))
+    assert kept.select(F.coalesce("k", F.lit("")), F.coalesce(F.col("v").cast("string"), F.lit(""))).distinct().count() == 9
