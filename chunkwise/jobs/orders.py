@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwise.jobs.common import DEFAULT_SEED, DEFAULT_WEIGHTS, read_table
-from chunkwise.plans.pipeline import publish_chunks
+from chunkwise.plans.versions import Publications
 from chunkwise.plans.split import SplitResult, chunk_labels, chunk_summary, split_table
 from chunkwise.plans.split_plan import seeded_weights
 from chunkwise.sources.parquet import read_chunk, read_chunks
@@ -120,10 +120,10 @@ def read_orders_chunk(spark: SparkSession, data_dir: str, chunk_id: int = 3) ->
 def publish_orders_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split orders in a work location, publish the chunks, read the publication."""
     work = fresh_dir(spark, "orders-work")
-    published = fresh_dir(spark, "orders-published")
+    publications = Publications(spark, fresh_dir(spark, "orders-published"))
     result = split_orders(spark, data_dir, out_dir=work)
-    publish_chunks(spark, work, published)
-    return read_chunks(spark, published, result.schema)
+    publications.publish(work)
+    return publications.read(result.schema)
 
 
 def rerun_with_fewer_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

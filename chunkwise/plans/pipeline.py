@@ -8,12 +8,10 @@ split has succeeded, so a failed run leaves the previous publication intact.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
-from chunkwise.sources.parquet import write_chunks, write_empty
-from chunkwise.workspace import qualify, swap_in
+from chunkwise.plans.versions import DEFAULT_KEEP, Publications
+from chunkwise.workspace import qualify
 
 
 def check_disjoint(spark: SparkSession, src: str, dst: str) -> None:
@@ -23,26 +21,6 @@ def check_disjoint(spark: SparkSession, src: str, dst: str) -> None:
         raise ValueError(f"source {src!r} and destination {dst!r} overlap")
 
 
-def publish_chunks(
-    spark: SparkSession, work_dir: str, published_dir: str, chunk_col: str = "chunk_id"
-) -> str | None:
-    """Copy a chunked Parquet dataset to ``published_dir``, replacing it whole.
-
-    The copy keeps the ``chunk_col`` partitions; a split without rows publishes
-    an empty dataset with its columns. The copy is written beside the old
-    publication and takes its place only when complete. Returns the folder to
-    which the old publication was moved, for the caller to keep or delete.
-    """
-    check_disjoint(spark, work_dir, published_dir)
-    chunks = spark.read.parquet(work_dir)
-    new = f"{published_dir.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
-    if chunk_col in chunks.columns:
-        write_chunks(chunks, new, 0, chunk_col)
-    else:
-        write_empty(spark, chunks.schema, new)
-    return swap_in(spark, new, published_dir)
-
-
 def copy_dataset(
     spark: SparkSession,
     src: str,
@@ -73,12 +51,14 @@ def run_daily(
     k: int = 5,
     seed: int = 42,
     duplicates: str = "first",
+    keep: int = DEFAULT_KEEP,
 ):
     """Stage raw extracts, split them in working storage, then publish the chunks.
 
     Steps run in order and any error propagates, so nothing is published
-    unless staging and splitting both succeeded; the previous publication is
-    then replaced whole. Without ``weights``, ``k`` weights are drawn from
+    unless staging and splitting both succeeded. The chunks become the next
+    version of the :class:`~chunkwise.plans.versions.Publications` at
+    ``published_dir``, of which the newest ``keep`` stay on offer. Without ``weights``, ``k`` weights are drawn from
     ``seed``. Returns the split's result (plan and rows written).
     """
     from chunkwise.plans.convert import csv_to_parquet_chunks
@@ -86,11 +66,13 @@ def run_daily(
     from chunkwise.sources.files import copy_files
 
     weights = seeded_weights(seed, k) if weights is None else check_weights(weights)
+    publications = Publications(spark, published_dir, keep)
+    check_disjoint(spark, work_root, published_dir)
     staged = f"{work_root.rstrip('/')}/raw"
     chunks = f"{work_root.rstrip('/')}/chunks"
     copy_files(spark, raw_root, staged)
     result = csv_to_parquet_chunks(
         spark, staged, chunks, f"{work_root.rstrip('/')}/scratch", columns, weights, duplicates=duplicates
     )
-    publish_chunks(spark, chunks, published_dir)
+    publications.publish(chunks)
     return result

@@ -69,23 +69,15 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def swap_in(spark: SparkSession, new: str, path: str) -> str | None:
-    """Move the finished folder ``new`` to ``path``; returns where the old one now lies.
-
-    What stood at ``path`` is moved beside it, not deleted. If the new folder
-    cannot take its place, the old one goes back.
-    """
-    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    target = to_path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    old = f"{path.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}" if fs.exists(target) else None
-    if old and not fs.rename(target, to_path(old)):
-        raise OSError(f"cannot move {path} aside")
-    if not fs.rename(to_path(new), target):
-        if old:
-            fs.rename(to_path(old), target)
-        raise OSError(f"cannot move {new} to {path}")
-    return old
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file from the driver; an existing one is an error."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
 
 
 def remove_staged(spark: SparkSession, path: str) -> None:

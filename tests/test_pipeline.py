@@ -2,10 +2,10 @@ import os
 
 import pytest
 
-from chunkwise.plans import pipeline
+from chunkwise.plans import versions
 from chunkwise.plans.pipeline import run_daily
+from chunkwise.plans.versions import Publications
 from chunkwise.sources.files import connection, copy_files
-from chunkwise.sources.parquet import read_chunks
 from pyspark.sql import types as T
 
 COLUMNS = ["id", "name"]
@@ -23,7 +23,7 @@ def make_raw(root):
 
 def published_rows(spark, path):
     schema = T.StructType([T.StructField(c, T.StringType()) for c in COLUMNS])
-    return sorted(tuple(r) for r in read_chunks(spark, path, schema).collect())
+    return sorted(tuple(r) for r in Publications(spark, path).read(schema).collect())
 
 
 def test_daily_run_publishes_and_keeps_publication_on_failure(spark, tmp_path):
@@ -72,10 +72,32 @@ def test_failed_publish_keeps_the_old_rows(spark, tmp_path, monkeypatch):
         df.limit(1).write.parquet(path)
         raise OSError("the store went away")
 
-    monkeypatch.setattr(pipeline, "write_chunks", broken)
+    monkeypatch.setattr(versions, "write_chunks", broken)
     with pytest.raises(OSError):
         run_daily(spark, raw, str(tmp_path / "work"), published, COLUMNS, [1, 1])
     assert published_rows(spark, published) == before
+    assert Publications(spark, published).versions() == [1] and not Publications(spark, published).leftovers()
+
+
+def test_versions_kept_and_restored(spark, tmp_path):
+    work, schema = str(tmp_path / "work"), T.StructType([T.StructField("n", T.LongType())])
+    found = Publications(spark, str(tmp_path / "published"), keep=3)
+    assert found.current() is None
+    with pytest.raises(LookupError):
+        found.path()
+    for day in range(1, 7):
+        rows = spark.range(day).selectExpr("id AS n", "1 AS chunk_id")
+        rows.write.mode("overwrite").partitionBy("chunk_id").parquet(work)
+        assert found.publish(work) == day
+    assert found.versions() == [4, 5, 6] and found.read(schema).count() == 6
+    assert len([n for n in os.listdir(tmp_path / "published") if n.startswith("data-")]) == 3
+    versions._WRITTEN_HERE.clear()  # as in a later process, which deletes nothing that it has not written
+    found.make_current(4)
+    assert found.read(schema).count() == 4 and found.read(schema, 6).count() == 6
+    assert found.publish(work) == 7 and found.current() == 7 and found.versions() == [5, 6, 7]
+    assert len(found.leftovers()) == 1
+    with pytest.raises(LookupError):
+        found.make_current(4)
 
 
 def test_day_without_records_publishes_an_empty_dataset(spark, tmp_path):
@@ -85,7 +107,8 @@ def test_day_without_records_publishes_an_empty_dataset(spark, tmp_path):
         (tmp_path / "land" / "raw" / name).write_text("id,name\n")
     published = str(tmp_path / "published")
     result = run_daily(spark, str(tmp_path / "land"), str(tmp_path / "work"), published, COLUMNS, k=5, seed=42)
-    assert spark.read.parquet(published).columns == COLUMNS and spark.read.parquet(published).count() == 0
+    found = spark.read.parquet(Publications(spark, published).path())
+    assert found.columns == COLUMNS and found.count() == 0
     assert [w for _, w, *_ in result.plan] == [93, 54, 31, 59, 11]
     assert all(r.skipped for r in result.manifest(spark, "chunk").collect())
 
