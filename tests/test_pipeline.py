@@ -55,6 +55,17 @@ def test_copy_files_replaces_destination(spark, tmp_path):
     assert copy_files(spark, raw, str(work)) == 2
 
 
+def test_large_files_are_streamed_in_pieces(spark, tmp_path):
+    raw, work = tmp_path / "land", tmp_path / "work"
+    make_raw(str(raw))
+    (raw / "raw" / "b c.csv").write_bytes(bytes(range(256)) * 50_000)  # not text: bytes are copied as they are
+    os.utime(raw / "raw" / "b c.csv", (1e9, 1e9))
+    assert copy_files(spark, str(raw), str(work), whole_file_bytes=30) == 3
+    for path in ("raw/b c.csv", "raw/2024/01/01/a.csv", "raw/2024/01/02/b.csv"):
+        assert (work / path).read_bytes() == (raw / path).read_bytes()
+    assert os.path.getmtime(work / "raw" / "b c.csv") == 1e9
+
+
 def test_copy_refuses_overlap(spark, tmp_path):
     raw = str(tmp_path / "land")
     make_raw(raw)
