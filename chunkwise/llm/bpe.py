@@ -29,7 +29,9 @@ from chunkwise.llm.lexicon import Lexicon, compile_lexicon
 from chunkwise.workspace import fresh_dir
 
 FREQUENT_SHARE = 2_000_000  # a frequent word is at least one in so many, so there are no more of them
-KNOWN_WORDS = 500_000  # words whose ids a task remembers
+KNOWN_BYTES = 16 * 1024 * 1024  # of words whose ids a task remembers
+KNOWN_WORDS = 500_000
+LONG_WORD = 64  # longer ones, such as whole texts without spaces, are not remembered
 _TEXTS = 256
 
 
@@ -62,11 +64,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def build_lexicon(texts: DataFrame, definition: str) -> str:
     """Compile the frequent words of the one text column, and give the file to all executors.
 
-    Returns the name under which tasks find it. Words are counted over all texts.
+    Returns the name under which tasks find it. Words are counted over all texts;
+    those above ``LONG_WORD`` bytes are left to the tokenizer.
     """
     spark = texts.sparkSession
-    counts = stage(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")),
-                   "words")
+    counts = texts.mapInArrow(_count_words, "word binary, n long").where(F.length("word") <= LONG_WORD)
+    counts = stage(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent = counts.where(F.col("n") * FREQUENT_SHARE >= total).select("word").collect()
     words = [bytes(w) for w, in frequent]
@@ -81,22 +84,40 @@ def build_lexicon(texts: DataFrame, definition: str) -> str:
     return name
 
 
+class WordMemory:
+    """Ids of the words met last, within a fixed number of bytes."""
+
+    def __init__(self, tokenizer: Tokenizer, frequent: Lexicon):
+        self.tokenizer, self.frequent = tokenizer, frequent
+        self.known: dict[bytes, bytes] = {}
+        self.size = 0
+
+    def encode(self, texts: list[list[bytes]]) -> list[bytes]:
+        """The ids of texts given as their words."""
+        known = self.known
+        if self.size > KNOWN_BYTES or len(known) > KNOWN_WORDS:
+            known.clear()
+            self.size = 0
+        new = list({w for words in texts for w in words} - known.keys())
+        ranks = self.frequent.ranks(new).tolist()
+        known.update((w, self.frequent.output(r).tobytes()) for w, r in zip(new, ranks) if r >= 0)
+        unseen = [w for w, r in zip(new, ranks) if r < 0]
+        known.update(zip(unseen, merge_words(self.tokenizer, unseen)))
+        encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
+        self.size += sum(map(len, new))
+        for word in [w for w in unseen if len(w) > LONG_WORD]:
+            del known[word]
+            self.size -= len(word)
+        return encoded
+
+
 def _encode(definition: str, lexicon: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, frequent = load_tokenizer(definition), Lexicon(SparkFiles.get(lexicon))
-        known: dict[bytes, bytes] = {}
+        memory = WordMemory(load_tokenizer(definition), Lexicon(SparkFiles.get(lexicon)))
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS):
                 part = batch.slice(at, _TEXTS)
-                texts = [t.as_buffer().to_pybytes().split() for t in part.column(0)]
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
-                new = list({w for words in texts for w in words} - known.keys())
-                ranks = frequent.ranks(new).tolist()
-                known.update((w, frequent.output(r).tobytes()) for w, r in zip(new, ranks) if r >= 0)
-                unseen = [w for w, r in zip(new, ranks) if r < 0]
-                known.update(zip(unseen, merge_words(tokenizer, unseen)))
-                encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
+                encoded = memory.encode([t.as_buffer().to_pybytes().split() for t in part.column(0)])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[1:], pa.array(encoded, pa.binary())], names=[*batch.schema.names[1:], "ids"])
 

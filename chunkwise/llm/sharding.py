@@ -25,60 +25,64 @@ from chunkwise.llm.common import free_name, stage, text_of
 
 SHARDS = 40
 ROW_BYTES = 16  # counted for every document besides its text
-BUCKET_ITEMS = 5000  # the pass places three times as many pieces at most, give or take the draw
+# The pass places three times as many pieces at most, give or take the draw.
+BUCKET_ITEMS = 5000
+BUCKET_ITEMS_PER_SHARD = 8
 CELL_ROWS = 2000
 
 
-def difference(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Combine partial partitions (one per row, one sum per shard) into one.
+def difference(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each piece, by repeatedly combining the two partial partitions of largest spread.
 
-    Returns for each row where each of its parts went, and the final sums.
+    A partial partition is the sums of its filled bins, largest first, and the
+    bins' numbers; empty bins are not stored. Combined in opposite order, only
+    bins beyond the number of shards meet, and each such pair becomes a new bin.
+    So memory grows with pieces and shards, not with their product.
     """
-    n, shards = sums.shape
-    orders = list(np.argsort(-sums, axis=1, kind="stable"))
-    values = list(np.take_along_axis(sums, np.array(orders), axis=1))
-    heap = [(int(v[-1] - v[0]), i) for i, v in enumerate(values)]
+    sums, bins = [np.array([x]) for x in sizes], [np.array([i]) for i in range(len(sizes))]
+    joined: list[tuple[int, int]] = []  # the two bins that make up each new one
+    heap = [(-int(x), i) for i, x in enumerate(sizes)]
     heapq.heapify(heap)
-    merged = []
     while len(heap) > 1:
         a, b = heapq.heappop(heap)[1], heapq.heappop(heap)[1]
-        total = values[a] + values[b][::-1]
+        met = max(0, len(sums[a]) + len(sums[b]) - shards)
+        apart, other = len(sums[a]) - met, len(sums[b]) - met
+        total = np.concatenate([sums[a], sums[b][:other]])
+        places = np.concatenate([bins[a], bins[b][:other]])
+        if met:
+            total[apart : apart + met] += sums[b][other:][::-1]
+            first = len(sizes) + len(joined)
+            joined += zip(places[apart : apart + met].tolist(), bins[b][other:][::-1].tolist())
+            places[apart : apart + met] = np.arange(first, first + met)
         order = np.argsort(-total, kind="stable")
-        total = total[order]
-        values[a] = values[b] = None
-        merged.append((a, b, order))
-        heapq.heappush(heap, (int(total[-1] - total[0]), len(values)))
-        values.append(total)
-    places = [None] * n + [None] * len(merged)
-    places[-1] = np.arange(shards)
-    for node in range(len(merged) - 1, -1, -1):
-        a, b, order = merged[node]
-        place, places[n + node] = places[n + node], None
-        places[a], places[b] = np.empty(shards, int), np.empty(shards, int)
-        places[a][order] = place
-        places[b][shards - 1 - order] = place
-    result = np.empty((n, shards), int)
-    for i in range(n):
-        result[i, orders[i]] = places[i]
-    return result, values[-1]
+        sums[b] = bins[b] = None
+        sums[a], bins[a] = total[order], places[order]
+        least = sums[a][-1] if len(order) == shards else 0
+        heapq.heappush(heap, (int(least - sums[a][0]), a))
+    shard = np.zeros(len(sizes) + len(joined), int)
+    if heap:
+        shard[bins[heap[0][1]]] = np.arange(len(bins[heap[0][1]]))
+    for i in range(len(joined) - 1, -1, -1):
+        shard[list(joined[i])] = shard[len(sizes) + i]
+    return shard[: len(sizes)]
 
 
 def _deal(shards: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("piece", ignore_index=True)
-        sums = np.zeros((len(rows), shards), np.int64)
-        sums[:, 0] = rows["bytes"]
-        return pd.DataFrame({"piece": rows["piece"], "shard": difference(sums)[0][:, 0]})
+        return pd.DataFrame({"piece": rows["piece"], "shard": difference(rows["bytes"].to_numpy(np.int64), shards)})
 
     return run
 
 
-def balanced_shards(groups: DataFrame, shards: int = SHARDS, bucket_items: int = BUCKET_ITEMS) -> DataFrame:
+def balanced_shards(groups: DataFrame, shards: int = SHARDS, bucket_items: int | None = None) -> DataFrame:
     """Columns ``item`` and ``shard`` for groups given as ``item`` (string) and ``bytes``.
 
     Groups above the total divided by ``bucket_items`` are placed on their own,
     and so are about ``bucket_items`` others; the rest go into as many bundles.
+    By default that number grows with ``shards``.
     """
+    bucket_items = bucket_items or max(BUCKET_ITEMS, BUCKET_ITEMS_PER_SHARD * shards)
     count, total = groups.agg(F.count(F.lit(1)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     draws = [F.pmod(F.xxhash64("item", F.lit(i)), F.lit(1 << 32)) / (1 << 32) for i in range(2)]
     alone = (F.col("bytes") > total / bucket_items) | (draws[0] * count < bucket_items)

@@ -32,6 +32,9 @@ DICTIONARY_BYTES = 64 * 1024
 DICTIONARY_PAGES = 500
 DICTIONARY_PAGE_BYTES = 64 * 1024
 MIN_REVISIT_BYTES = 0
+# An archive is written as so many pieces of frames, each closed at a size; then the next one begins.
+ARCHIVE_PIECES = 16
+PIECE_BYTES = 16 * 1024 * 1024
 _FEED = 1 << 16
 _HTTP_TYPE = "application/http; msgtype=response"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -121,28 +124,43 @@ def train_dictionary(payloads: list[bytes]) -> bytes | None:
         return None
 
 
-def _records(dictionary: bytes | None, date: str):
+def _archive_pieces(dictionary: bytes | None, date: str, piece_bytes: int):
+    """Rows of joined frames; every :data:`ARCHIVE_PIECES` rows, one starts an archive with the dictionary."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_checksum=True)
-        lead = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary] if dictionary else []
+        lead = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary if dictionary else b""
+        frames, size, pieces = [], 0, 0
+
+        def piece() -> pa.RecordBatch:
+            nonlocal size, pieces
+            content = (lead if pieces % ARCHIVE_PIECES == 0 else b"") + b"".join(frames)
+            frames.clear()
+            size, pieces = 0, pieces + 1
+            return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], names=["frames"])
+
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                frames = [
-                    compressor.compress(record_bytes(ident, uri, payload.encode(), first, date))
-                    for ident, uri, payload, first in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns))
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(lead + frames, pa.binary())], names=["frame"])
-                lead = []
+                for ident, uri, payload, first in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
+                    frames.append(compressor.compress(record_bytes(ident, uri, payload.encode(), first, date)))
+                    size += len(frames[-1])
+                    if size >= piece_bytes:
+                        yield piece()
+        if frames:
+            yield piece()
 
     return run
 
 
 def write_archives(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    min_revisit_bytes: int = MIN_REVISIT_BYTES, piece_bytes: int = PIECE_BYTES,
 ) -> None:
-    """Write one record per row into new archives under ``path``, one archive per partition.
+    """Write one record per row into new archives under ``path``.
+
+    A partition fills one archive after the other, each of about 16 times
+    ``piece_bytes`` (compressed) and whole in itself.
 
     Of equal payloads of at least ``min_revisit_bytes``, the smallest id is the
     response and the others revisit it. Null payloads and addresses count as
@@ -164,8 +182,10 @@ def write_archives(
     records = rows.join(shared, "digest", "left").select(
         F.coalesce(F.col("id").cast("string"), F.lit("null")).alias("id"), "url", "payload", revisits.alias("first"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    frames = records.mapInArrow(_records(dictionary, date), "frame binary")
-    frames.select(F.col("frame").cast("string").alias("value")).write.option("lineSep", EMPTY_FRAME).text(path)
+    pieces = records.mapInArrow(_archive_pieces(dictionary, date, piece_bytes), "frames binary")
+    # Spark starts a new file after so many rows, whatever the session says: just where the next dictionary is.
+    writer = pieces.select(F.col("frames").cast("string").alias("value")).write
+    writer.option("maxRecordsPerFile", ARCHIVE_PIECES).option("lineSep", EMPTY_FRAME).text(path)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -247,3 +247,28 @@ def test_language_model_on_odd_rows(docs, empty):
     assert len(rows) == docs.count() and all(np.isfinite(r.score) and r.score < 0 for r in rows)
     assert {r.n_tokens for r in rows if r.doc_id in (0, 1, 2)} == {1}
     assert score_texts(empty, empty.doc_id > 0, rounds=1).count() == 0
+
+
+def test_thousands_of_shards_are_even():
+    sizes = np.random.default_rng(2).integers(1, 2000, 60_000)
+    sums = np.bincount(sharding.difference(sizes, 4000), sizes, 4000)
+    assert sums.max() < 1.05 * sizes.sum() / 4000 and sums.min() > 0.95 * sizes.sum() / 4000
+    assert sharding.difference(np.array([5, 3, 3]), 4).tolist() == [0, 1, 2]
+    assert sharding.difference(np.array([], int), 4).tolist() == []
+
+
+def test_memory_of_words_stays_bounded(monkeypatch):
+    class Recorded:  # stands for the tokenizer and the lexicon: no word is frequent, ids are lengths
+        def encode_batch_fast(self, words, add_special_tokens):
+            return [type("Encoding", (), {"ids": [len(w)]}) for w in words]
+
+        def ranks(self, words):
+            return np.full(len(words), -1)
+
+    monkeypatch.setattr(bpe, "KNOWN_BYTES", 5000)
+    memory = bpe.WordMemory(Recorded(), Recorded())
+    for i in range(300):
+        words = [b"%d" % i * 300, *(b"w%d" % (10 * i + k) for k in range(10))]
+        assert memory.encode([words, words[:1], []]) == [
+            b"".join(len(w).to_bytes(4, "little") for w in words), len(words[0]).to_bytes(4, "little"), b""]
+        assert sum(map(len, memory.known)) == memory.size < 5100

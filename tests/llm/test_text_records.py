@@ -72,6 +72,23 @@ def test_conversations_read_back(spark):
     assert chat.format_conversations(table.limit(0), path).count() == 0
 
 
+def test_archives_are_split_by_size_under_any_setting(spark, scratch):
+    rows = [(i, f"http://x/{i}", f"<p>{i % 50} some text of a page</p>" * 40) for i in range(300)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 7)
+    try:
+        warc.write_archives(pages, f"{scratch}/c", piece_bytes=1000)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    files = [n for n in os.listdir(f"{scratch}/c") if n.startswith("part-")]
+    assert len(files) > 2
+    for name in files:  # each is an archive of its own
+        with open(f"{scratch}/c/{name}", "rb") as file:
+            assert all(map(warc.parse_record, warc.read_frames(file.read())))
+    found = {r.record_id: r.record_type for r in warc.read_archives(spark, f"{scratch}/c").collect()}
+    assert len(found) == 300 and sum(kind == "response" for kind in found.values()) == 50
+
+
 def test_archives_read_back(spark, scratch):
     rows = [(i, f"http://example.org/{i} \r\nX: 1", f"<p>page {i % 30}</p>" * (i % 30)) for i in range(90)]
     rows += [(90, None, None), (91, "u", ""), (None, "u", "<p>lone</p>"), (3, "u", rows[3][2])]
