@@ -19,10 +19,10 @@ from chunkwise.operators.duplicates import bag_difference, first_occurrences, ke
 from chunkwise.operators.position import (
     REPEAT,
     Positioned,
+    first_rows,
     source_row_ids,
     source_row_order,
     text_order,
-    top_rows,
     with_positions,
 )
 from chunkwise.operators.relational import anti_join_null_safe, except_distinct, null_profile, unmatched_codes
@@ -153,8 +153,6 @@ FROM service_requests s LEFT JOIN agencies a ON a.agency_code = upper(trim(s.age
 WHERE s.agency IS NULL OR s.agency NOT IN (SELECT agency_code FROM agencies)
 GROUP BY s.agency"""
 
-# Largest n for which head_rows takes a two-level top-n instead of full positions.
-TOP_N_LIMIT = 10_000
 # Property number that holds a large share of rows, reported by the skewed split.
 HOT_BBL = "4003170022"
 
@@ -199,19 +197,10 @@ def row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positioned.frame.select(*cols, "pos")
 
 
-def first_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """The first ``n`` rows in the row order, repeats included.
-
-    A two-level top-``n`` for small ``n`` (at most ``n`` rows per group reach
-    the merge); exact positions otherwise, so no task ever sorts the table.
-    """
-    if n < 0:
-        raise ValueError("n must be >= 0")
+def first_requests(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """The first ``n`` rows in the row order, repeats included."""
     df = requests(spark, data_dir)
-    if n <= TOP_N_LIMIT:
-        return top_rows(df, text_order(df.columns), n)
-    positioned, cols = positioned_requests(spark, data_dir)
-    return positioned.frame.where(F.col("pos") < n).select(*cols)
+    return first_rows(df, df.columns, n, fresh_dir(spark, "requests-first"))
 
 
 def distinct_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -287,26 +288,35 @@ def with_running_offsets(
     return Positioned(frame, running, items)
 
 
-# Rows the last merge of a top-n may see; the default group count keeps groups * n below it.
-TOP_MERGE_ROWS = 5_000_000
+# Leading values that a cut-off is estimated from, and how much of each is looked at.
+CUT_SAMPLE = 20_000
+CUT_CHARS = 64
 
 
-def top_rows(df: DataFrame, order_by: Sequence[Column], n: int, groups: int | None = None) -> DataFrame:
-    """The first ``n`` rows along ``order_by`` (a top-n report), merged in two levels.
+def first_rows(df: DataFrame, columns: Sequence[str], n: int, work_dir: str) -> DataFrame:
+    """The first ``n`` rows along the text of ``columns``, nulls first, for any ``n``.
 
-    A plain ``orderBy().limit(n)`` sends ``n`` rows from every input partition
-    to one task. Here each map task tags its rows with a group (its partition
-    number modulo ``groups``) and a ranked window limited to ``n`` keeps only
-    ``n`` rows per group, before the shuffle as well as after it; the final
-    merge sees ``groups * n`` rows.
+    Only rows up to a cut-off in the first column are sorted. The cut-off is
+    estimated from a sample, the rows up to it are counted, and it is raised
+    until they are enough; so the sample affects the work, not the result.
     """
     if n < 0:
         raise ValueError("n must be >= 0")
-    spark = df.sparkSession
-    g = groups or min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, TOP_MERGE_ROWS // max(n, 1)))
-    tagged = df.withColumn("_grp", F.spark_partition_id() % F.lit(max(1, g)))
-    ranked = tagged.withColumn("_rank", F.row_number().over(Window.partitionBy("_grp").orderBy(*order_by)))
-    return ranked.where(F.col("_rank") <= n).drop("_grp", "_rank").orderBy(*order_by).limit(n)
+    total = df.count()
+    lead = F.substring(names.col(columns[0]).cast("string"), 1, CUT_CHARS)
+    sampled = df.select(lead.alias("lead")).sample(min(1.0, CUT_SAMPLE / max(total, 1)), seed=0).collect()
+    values = sorted((r.lead for r in sampled), key=lambda v: (v is not None, v))
+    place = ceil(len(values) * min(n / max(total, 1), 1))
+    place += ceil(3 * place**0.5)
+    while place < len(values):
+        cut = values[place]
+        below = df.where(lead.isNull() if cut is None else lead.isNull() | (lead <= cut))
+        if below.count() >= n:
+            df = below
+            break
+        place = 2 * place + 1
+    positioned = with_positions(df, text_order(columns), work_dir, pos_col="_pos").frame
+    return positioned.where(F.col("_pos") < n).drop("_pos")
 
 
 ship_with_tasks(__name__)

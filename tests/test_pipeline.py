@@ -3,6 +3,7 @@ import os
 import pytest
 
 from chunkwise.plans import versions
+from chunkwise.plans.empty_files import split_header_only_files
 from chunkwise.plans.pipeline import run_daily
 from chunkwise.plans.versions import Publications
 from chunkwise.sources.files import connection, copy_files
@@ -124,6 +125,21 @@ def test_day_without_records_publishes_an_empty_dataset(spark, tmp_path):
     assert all(r.skipped for r in result.manifest(spark, "chunk").collect())
 
 
+def test_header_only_files_give_empty_datasets(spark, tmp_path):
+    # Made-up extract files: with and without records, badly quoted, and without a header.
+    texts = {"d/a.csv": '\ufeffid,"first\nname",id\r\n\r\n', "b.csv": "id\n1\n", "c.csv": "", "e.csv": '"id\n', "f.csv": "x"}
+    for name, text in texts.items():
+        (tmp_path / "land" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "land" / name).write_bytes(text.encode())
+    out = str(tmp_path / "out")
+    spark.range(3).write.parquet(f"{out}/d/a.csv/chunk_id=1")  # earlier output
+    found = split_header_only_files(spark, str(tmp_path / "land"), out, [3, 1]).collect()
+    assert sorted(map(tuple, found)) == [(p, i, 0, 0, True) for p in ("d/a.csv", "f.csv") for i in (1, 2)]
+    empty = spark.read.parquet(f"{out}/d/a.csv")
+    assert empty.dtypes == [("id", "string"), ("first\nname", "string")] and empty.count() == 0
+    assert spark.read.parquet(f"{out}/f.csv").columns == ["x"] and not os.path.exists(f"{out}/b.csv")
+
+
 def test_object_store_settings_reach_the_copy():
     session = {"fs.s3a.access.key": "key", "fs.s3a.endpoint": "store.example.org", "fs.s3a.connection.ssl.enabled": "false"}
     assert connection("s3a://bucket/raw", session.get) == {

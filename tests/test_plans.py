@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from chunkwise.jobs import orders
-from chunkwise.operators.position import top_rows
+from chunkwise.operators import position
 
 
 def jobs_run(spark, fn):
@@ -36,13 +36,15 @@ def test_positions_use_range_partitions_not_one_task(spark, sf001, tmp_path):
     assert staged.select("_part").distinct().count() > 1
 
 
-def test_top_rows_limits_before_the_shuffle(spark, sf001):
-    df = spark.read.parquet(os.path.join(sf001, "orders.parquet")).repartition(6)
-    top = top_rows(df, [F.col("o_totalprice").desc(), F.col("o_orderkey").asc()], 10, groups=3)
-    plan = top._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
-    expected = df.orderBy(F.col("o_totalprice").desc(), F.col("o_orderkey").asc()).limit(10).collect()
-    assert top.collect() == expected
+def test_first_rows_sort_only_what_is_needed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(position, "CUT_SAMPLE", 200)
+    values = [None, "", "a", "é", "zz"] + [f"k{i % 700}" for i in range(3000)]
+    df = spark.createDataFrame([(v, str(i % 3)) for i, v in enumerate(values)], "`k.k` string, v string").repartition(5)
+    ordered = sorted(map(tuple, df.collect()), key=lambda r: (r[0] is not None, r))
+    for n in (0, 1, 40, 2000, 3005, 9999):
+        found = position.first_rows(df, ["k.k", "v"], n, str(tmp_path / f"w{n}"))
+        assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, ordered[:n]))
+    assert spark.read.parquet(str(tmp_path / "w40")).count() < 300
 
 
 def test_chunk_read_prunes_partitions(spark, sf001):

@@ -12,7 +12,7 @@ CASES = [
     (R.count_rows, R.ROW_COUNT_SQL),
     (R.rename_key, R.RENAME_COLUMN_SQL),
     (R.row_positions, R.ROW_POSITION_SQL),
-    (R.first_rows, R.HEAD_ROWS_SQL),
+    (R.first_requests, R.HEAD_ROWS_SQL),
     (R.distinct_first, R.DISTINCT_FIRST_SQL),
     (R.first_seen_between, R.SLICE_ROWS_SQL),
     (R.first_seen_from, R.REMAINING_ROWS_SQL),
@@ -75,5 +75,5 @@ def test_seeded_plan(spark, sf01):
 
 
 def test_head_rows_edges(spark, sf001):
-    assert R.first_rows(spark, sf001, 0).count() == 0
-    assert R.first_rows(spark, sf001, 10**9).count() == R.requests(spark, sf001).count()
+    assert R.first_requests(spark, sf001, 0).count() == 0
+    assert R.first_requests(spark, sf001, 10**9).count() == R.requests(spark, sf001).count()
