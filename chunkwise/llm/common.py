@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -37,6 +37,13 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def refuse_clashes(given: Sequence[str], added: Sequence[str]) -> None:
+    """Raise ValueError if columns that a caller passes through are named like those an operator adds."""
+    clash = sorted({c.lower() for c in given} & set(added))
+    if clash:
+        raise ValueError(f"columns {clash} are named like columns of the result; rename them first")
+
+
 def text_of(column: str) -> Column:
     """The column as text; null counts as empty."""
     return F.coalesce(names.col(column).cast("string"), F.lit(""))

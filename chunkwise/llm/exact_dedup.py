@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chunkwise.functions import names
 from chunkwise.jobs.common import read_table
-from chunkwise.llm.common import content_key, free_name, keep_rows, stage, text_of
+from chunkwise.llm.common import content_key, free_name, keep_rows, refuse_clashes, stage, text_of
 
 MIN_CHUNK = 1024
 MAX_CHUNK = 65536
@@ -120,7 +120,9 @@ def exact_duplicates(
     Null and empty texts are equal. A null id stays only where the whole group
     has none. Rows that repeat an id and a text are all marked alike;
     :func:`drop_exact_duplicates` keeps one of them. An empty table gives no rows.
+    Raises ValueError if ``id_col`` or ``carry`` is named like one of the new columns.
     """
+    refuse_clashes([id_col, *carry], ("keep_id", "group_size", "kept", "recipe"))
     text = free_name(docs, "_text")
     rows = docs.select(text_of(text_col).alias(text), *map(names.col, [id_col, *carry]))
     while not ids_are_unique(rows.select(text), id_bytes):

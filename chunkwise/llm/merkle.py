@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from chunkwise.functions import names
-from chunkwise.llm.common import free_name, stage
+from chunkwise.llm.common import free_name, refuse_clashes, stage
 from chunkwise.operators.position import with_positions
 from chunkwise.workspace import fresh_dir
 
@@ -146,9 +146,7 @@ def build_manifest(
     :func:`fold_path` checks. An empty table gives no rows. ``carry`` may not name one of
     the four new columns.
     """
-    clash = {c.lower() for c in carry} & {"leaf", "subroot", "root", "path"}
-    if clash:
-        raise ValueError(f"carried columns {sorted(clash)} clash with columns of the manifest")
+    refuse_clashes(carry, ("leaf", "subroot", "root", "path"))
     spark = rows.sparkSession
     kept = {free_name(rows, f"_kept{i}"): c for i, c in enumerate(carry)}
     leaves = rows.select(

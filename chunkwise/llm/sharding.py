@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chunkwise.functions import names
 from chunkwise.jobs.common import read_table
-from chunkwise.llm.common import free_name, stage, text_of
+from chunkwise.llm.common import free_name, refuse_clashes, stage, text_of
 
 SHARDS = 40
 ROW_BYTES = 16  # counted for every document besides its text
@@ -101,8 +101,10 @@ def shard_documents(
     Equal texts share a shard, so a shard can exceed the others only by a group
     that is itself larger than an even share. Null texts count as empty ones.
     Repeated rows each get a slot, ties in id are placed in any order; an empty
-    table gives no rows.
+    table gives no rows. Raises ValueError if ``id_col`` or ``carry`` is named
+    like one of the new columns.
     """
+    refuse_clashes([id_col, *carry], ("size", "shard", "slot"))
     text = text_of(text_col)
     item = free_name(docs, "item")
     rows = stage(docs.select(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chunkwise.functions import names
 from chunkwise.jobs.common import read_table
-from chunkwise.llm.common import content_key, free_name, keep_rows, stage, text_of, word_blocks
+from chunkwise.llm.common import content_key, free_name, keep_rows, refuse_clashes, stage, text_of, word_blocks
 from chunkwise.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -137,8 +137,10 @@ def near_duplicates(
     over links of at most ``radius`` differing bits. Null and empty texts have
     fingerprint 0, a text shorter than a shingle that of all its words. Null
     ids never name a component unless it has no other. An empty table gives no
-    rows.
+    rows. Raises ValueError if ``id_col`` or ``carry`` is named like one of the
+    new columns.
     """
+    refuse_clashes([id_col, *carry], ("fingerprint", "component_id", "group"))
     text = free_name(docs, "_text")
     rows = docs.select(text_of(text_col).alias(text), *map(names.col, [id_col, *carry]))
     schema = rows.drop(text).schema.add("fingerprint", "long")

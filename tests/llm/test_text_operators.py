@@ -272,3 +272,10 @@ def test_memory_of_words_stays_bounded(monkeypatch):
         assert memory.encode([words, words[:1], []]) == [
             b"".join(len(w).to_bytes(4, "little") for w in words), len(words[0]).to_bytes(4, "little"), b""]
         assert sum(map(len, memory.known)) == memory.size < 5100
+
+
+def test_clashing_names_are_refused(docs):
+    for name, operator in (("Size", sharding.shard_documents), ("recipe", exact_dedup.exact_duplicates),
+                           ("group", simhash.near_duplicates)):
+        with pytest.raises(ValueError, match=name.lower()):
+            operator(docs.withColumn(name, text_of("text")), carry=(name,))
