@@ -24,6 +24,7 @@ filter, not another grouping of whole rows.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
@@ -42,6 +43,7 @@ PART = "_part"
 SEQ = "_seq"
 BASE = "_base"
 REPEAT = "_repeat"  # whether a row equals the one before it
+END = "_end"
 
 
 def text_order(columns: Sequence[str]) -> list[Column]:
@@ -144,20 +146,43 @@ def _equal(left: pa.Array, right: pa.Array) -> np.ndarray:
     return same.to_numpy(zero_copy_only=False)
 
 
+def _row_digest(row: pa.RecordBatch) -> str:
+    """A digest of one row, the same for equal rows in any task."""
+    values = [column[0].as_py() for column in row.columns]
+    values = [v + 0.0 if isinstance(v, float) else v for v in values]  # -0.0 equals 0.0
+    return hashlib.md5(repr(values).encode()).hexdigest()
+
+
 def _mark_repeats(columns: Sequence[int], output: Sequence[str]):
+    """Compare each row with the one before it in the columns at these places.
+
+    A partition's first and last row also get their digest, by which its
+    neighbours can be compared with it.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        def marked(is_first: bool, is_last: bool) -> pa.RecordBatch:
+            ends = [None] * held.num_rows
+            for at in [0] * is_first + [-1] * is_last:
+                ends[at] = _row_digest(compared.slice(at % held.num_rows, 1))
+            return pa.RecordBatch.from_arrays([*held.columns, pa.array(repeat), pa.array(ends, pa.string())], names=output)
+
+        held = compared = repeat = None
+        n_held = 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            compared = batch.select(columns)  # by place
-            repeat = np.ones(batch.num_rows, bool)
+            before = compared
+            if held is not None:
+                yield marked(n_held == 1, False)
+            held, compared, repeat = batch, batch.select(columns), np.ones(batch.num_rows, bool)
+            n_held += 1
             for column in compared.columns:
                 repeat[1:] &= _equal(column.slice(1), column.slice(0, batch.num_rows - 1))
-            repeat[0] = last is not None and all(
-                _equal(a.slice(0, 1), b)[0] for a, b in zip(compared.columns, last.columns))
-            last = compared.slice(batch.num_rows - 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(repeat)], names=output)
+            repeat[0] = before is not None and all(
+                _equal(a.slice(0, 1), b.slice(len(b) - 1))[0] for a, b in zip(compared.columns, before.columns))
+        if held is not None:
+            yield marked(n_held == 1, True)
 
     return run
 
@@ -178,7 +203,7 @@ def _staged_sort(
     partition number shifted left 33 bits plus the row's place in it), and with
     ``repeats_of`` also ``_repeat``, which is false for a partition's first row.
     """
-    _check_names(df, PART, SEQ, BASE, REPEAT)
+    _check_names(df, PART, SEQ, BASE, REPEAT, END)
     num_partitions = num_partitions or range_partition_count(df)
     if num_partitions:
         ranged = df.repartitionByRange(num_partitions, *order_by)
@@ -187,7 +212,7 @@ def _staged_sort(
     ranged = ranged.sortWithinPartitions(*order_by, *ties_by)
     if repeats_of is not None:
         places = [ranged.columns.index(c) for c in repeats_of]
-        marked = T.StructType([*ranged.schema, T.StructField(REPEAT, T.BooleanType())])
+        marked = T.StructType([*ranged.schema, T.StructField(REPEAT, T.BooleanType()), T.StructField(END, T.StringType())])
         # mapInArrow cannot take names with dots, so columns go in under plain ones.
         ranged = ranged.toDF(*(f"c{i}" for i in range(len(ranged.columns)))).mapInArrow(_mark_repeats(places, marked.names), marked)
     staged = ranged.select(
@@ -199,19 +224,6 @@ def _staged_sort(
     return df.sparkSession.read.parquet(work_dir)
 
 
-def _continued(staged: DataFrame, columns: Sequence[str]) -> set[int]:
-    """The range partitions that begin with the row that the one before them ends with."""
-    digest = F.md5(F.to_json(F.struct(*names.cols(columns))))
-    ends = staged.groupBy(PART).agg(F.min(SEQ).alias("first"), F.max(SEQ).alias("last"))  # two rows of each partition
-    ends = ends.select("first", F.explode(F.array("first", "last")).alias(SEQ))
-    ends = ends.select(SEQ, (F.col(SEQ) == F.col("first")).alias("is_first"))
-    rows = staged.join(F.broadcast(ends), SEQ).select(PART, "is_first", digest.alias("digest")).distinct().collect()
-    firsts = {r[PART]: r.digest for r in rows if r.is_first}
-    lasts = {r[PART]: r.digest for r in rows if not r.is_first}
-    parts = sorted(firsts)
-    return {part for before, part in zip(parts, parts[1:]) if lasts.get(before, firsts[before]) == firsts[part]}
-
-
 def with_positions(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -233,20 +245,19 @@ def with_positions(
     _check_names(df, pos_col)
     spark = df.sparkSession
     staged = _staged_sort(df, order_by, work_dir, num_partitions, repeats_of, ties_by)
-    sizes = sorted(
-        (r[0], r[1]) for r in staged.groupBy(PART).count().collect()
-    )  # one row per range partition
-    continued = set() if repeats_of is None else _continued(staged, repeats_of)
-    bases, running = [], 0
-    for part, size in sizes:
-        bases.append((part, running - (part << 33), part in continued))
+    ends = [] if repeats_of is None else [F.min_by(END, SEQ), F.max_by(END, SEQ)]
+    parts = staged.groupBy(PART).agg(F.count(F.lit(1)), *ends).collect()  # one row per range partition
+    bases, running, last = [], 0, None
+    for part, size, *digests in sorted(parts):
+        bases.append((part, running - (part << 33), bool(digests) and digests[0] == last))
         running += size
+        last = digests[-1] if digests else None
     offsets = spark.createDataFrame(bases, f"{PART} int, {BASE} long, _continued boolean")
     frame = staged.join(F.broadcast(offsets), PART).withColumn(pos_col, F.col(BASE) + F.col(SEQ))
     if repeats_of is not None:
         is_first = F.col(SEQ) == F.shiftleft(F.col(PART).cast("long"), 33)
         frame = frame.withColumn(REPEAT, F.col(REPEAT) | (F.col("_continued") & is_first))
-    return Positioned(frame.drop(PART, SEQ, BASE, "_continued"), running)
+    return Positioned(frame.drop(PART, SEQ, BASE, END, "_continued"), running)
 
 
 def with_running_offsets(
