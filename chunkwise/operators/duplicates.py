@@ -1,10 +1,9 @@
 """Whole-row duplicates: first occurrences, repeated rows, bag comparisons.
 
 Rows are equal when every column is equal, nulls equal to nulls and text
-compared exactly; that is what ``groupBy`` on all columns does. Each of these
-is a single grouped aggregation, so partial aggregation merges copies on the
-map side before the shuffle and a heavily repeated row never lands whole in
-one task.
+compared exactly; that is what ``groupBy`` on all columns does. Partial
+aggregation merges copies on the map side before the shuffle, so a heavily
+repeated row never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -34,21 +33,35 @@ def repeated_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     )
 
 
+# Groups of rows, by hash, that two bags are first compared in. A task's sums and the
+# list of groups that differ stay within this many entries, whatever the tables' size.
+ROW_GROUPS = 1 << 20
+
+
 def bag_difference(
     source: DataFrame, output: DataFrame, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Distinct rows whose copy counts differ between two bags of rows.
 
-    Returns the columns plus ``n_source`` and ``n_output``. Both sides go
-    through one union and one grouped count; there is no join on all columns.
+    Returns the columns plus ``n_source`` and ``n_output``. A first pass adds up
+    row hashes by group on both sides. Only groups whose sums differ go through
+    the second, which shuffles and counts whole rows. Sums of two 64-bit hashes
+    make it practically impossible that a difference goes unseen. Both sides are
+    read twice.
     """
-    cols = list(columns) if columns is not None else source.columns
-    tagged = source.select(*names.cols(cols), F.lit(1).alias("_s"), F.lit(0).alias("_o")).unionByName(
-        output.select(*names.cols(cols), F.lit(0).alias("_s"), F.lit(1).alias("_o"))
-    )
+    cols = names.cols(list(columns) if columns is not None else source.columns)
+    side = lambda df, sign: df.select(*cols, F.lit(sign).alias("_side"))
+    rows = side(source, 1).unionByName(side(output, -1))
+    # Hashing passes over nulls, so their places are hashed too.
+    content = [*cols, *(c.isNull() for c in cols)]
+    rows = rows.withColumn("_group", F.pmod(F.xxhash64(*content), F.lit(ROW_GROUPS)).cast("int"))
+    signed = [F.col("_side") * h.cast("decimal(20,0)") for h in (F.xxhash64(*content), F.xxhash64(F.lit(1), *content))]
+    sums = rows.groupBy("_group").agg(F.sum("_side").alias("n"), *(F.sum(h).alias(f"h{i}") for i, h in enumerate(signed)))
+    changed = sums.where("n <> 0 OR h0 <> 0 OR h1 <> 0").select("_group")
     return (
-        tagged.groupBy(*names.cols(cols))
-        .agg(F.sum("_s").cast("long").alias("n_source"), F.sum("_o").cast("long").alias("n_output"))
+        rows.join(F.broadcast(changed), "_group", "left_semi")
+        .groupBy(*cols)
+        .agg(F.count_if(F.col("_side") == 1).alias("n_source"), F.count_if(F.col("_side") == -1).alias("n_output"))
         .where(F.col("n_source") != F.col("n_output"))
     )
 
