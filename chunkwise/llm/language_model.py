@@ -1,18 +1,18 @@
 """A hidden Markov language model, trained and applied where the texts are.
 
-Latent states emit word classes (words by hash), and a class emits its words
-in proportion to their counts. The states' part has a fixed size whatever the
-vocabulary, so Baum-Welch counts are summed by partition and only those sums
-meet. Word counts grow with the corpus and stay distributed: texts are kept in
-blocks, each with its own word list, and every block gets the counts of its
-own words only.
+Latent states emit word classes, and a class emits its words in proportion to
+their counts. Frequent words are a class of their own; the others share classes
+by hash. The states' part has a fixed size whatever the vocabulary, so
+Baum-Welch counts are summed by partition and only those sums meet. Word counts
+grow with the corpus and stay distributed: texts are kept in blocks, each with
+its own word list, and every block gets the counts of its own words only.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 import numpy as np
@@ -22,14 +22,16 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from chunkwise.functions import names
 from chunkwise.jobs.common import read_table
 from chunkwise.llm.common import SUMS_SCHEMA, add_up, free_name, stage, sum_rows, text_of, word_blocks
 
-STATES = 8
-CLASSES = 1 << 14
+STATES = 16
+OWN_CLASSES = 1 << 13  # words with at least this share of the training tokens have a class of their own
+SHARED_CLASSES = 1 << 13
 ROUNDS = 6
 BLOCK_WORDS = 1 << 22
 PIECE_WORDS = 128  # training reads texts in pieces of this length
@@ -61,12 +63,12 @@ def _blocks(id_type: pa.DataType):
             codes, lengths = np.concatenate(codes), np.array(lengths, np.int64)
             used = codes[np.repeat(trained, lengths)]
             counts = np.bincount(used, minlength=len(known))
-            classes = np.array([xxhash.xxh32_intdigest(w) % CLASSES for w in known], np.int32)
+            words = [xxhash.xxh3_128_digest(w) for w in known]  # short, however long the word
             columns = [pa.array([block], pa.int64()), pa.array([ids], pa.list_(id_type)), pa.array([trained]),
                        pa.array([lengths]), pa.array([zstandard.compress(codes.tobytes(), 1)]),
-                       pa.array([list(known)], pa.list_(pa.binary())), pa.array([classes]), pa.array([counts])]
+                       pa.array([words], pa.list_(pa.binary())), pa.array([counts])]
             return pa.RecordBatch.from_arrays(
-                columns, names=["block", "ids", "trained", "lengths", "codes", "words", "classes", "counts"])
+                columns, names=["block", "ids", "trained", "lengths", "codes", "words", "counts"])
 
         known, codes, lengths, ids, trained = fresh()
         size = 0
@@ -131,10 +133,12 @@ def expected_counts(model: HiddenMarkov, classes: np.ndarray, starts: np.ndarray
     return np.hstack([emitted, moves * model.move, begun[:, None]])
 
 
-def _train(model: HiddenMarkov):
+def _train(model: HiddenMarkov, middle: np.ndarray):
+    """Baum-Welch counts of a partition. Texts start as the model says; their later pieces start in ``middle``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states = len(model.start)
-        total = np.zeros((states, len(model.emit) + states + 1))
+        total = np.zeros((states, len(model.emit) + states + 2))
         for batch in batches:
             for trained, lengths, codes, classes in zip(*batch.columns):
                 sequence = classes.values.to_numpy()[_unpack(codes.as_py())]
@@ -146,9 +150,13 @@ def _train(model: HiddenMarkov):
                 inner = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 starts = np.repeat(begins, pieces) + inner * PIECE_WORDS
                 sizes = np.minimum(np.repeat(lengths, pieces) - inner * PIECE_WORDS, PIECE_WORDS)
-                for at in range(0, len(starts), PIECES_AT_ONCE):
-                    part = slice(at, at + PIECES_AT_ONCE)
-                    total += expected_counts(model, sequence, starts[part], sizes[part])
+                for column, start, chosen in ((-2, model.start, inner == 0), (-1, middle, inner > 0)):
+                    places = np.flatnonzero(chosen)
+                    for at in range(0, len(places), PIECES_AT_ONCE):
+                        part = places[at : at + PIECES_AT_ONCE]
+                        counts = expected_counts(replace(model, start=start), sequence, starts[part], sizes[part])
+                        total[:, :-2] += counts[:, :-1]
+                        total[:, column] += counts[:, -1]
         yield sum_rows(total)
 
     return run
@@ -172,37 +180,45 @@ def log_likelihoods(model: HiddenMarkov, classes: np.ndarray, lengths: np.ndarra
     return scored
 
 
+def _with_classes(blocks: pa.Table, words: pa.Table) -> pa.Table:
+    """A block with the class and the training count of each word on its list."""
+    order = np.argsort(words["place"].to_numpy())
+    for name in ("classes", "totals"):
+        blocks = blocks.append_column(name, pa.array([words[name].to_numpy()[order]]))
+    return blocks
+
+
 def _score(model: HiddenMarkov, class_words: np.ndarray, train_tokens: int, train_words: int, id_col: str):
-    def run(blocks: pa.Table, words: pa.Table) -> pa.Table:
-        counts = np.zeros(words.num_rows, np.int64)
-        counts[words["place"].to_numpy()] = words["total"].to_numpy()
-        row = {c: blocks[c][0] for c in ("ids", "trained", "lengths", "codes", "classes")}
-        codes, lengths = _unpack(row["codes"].as_py()), row["lengths"].values.to_numpy()
-        classes = row["classes"].values.to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        within = np.log10((counts + 1) / class_words[classes])
-        base = np.log10((counts + 1) / (train_tokens + train_words + 1))
-        each = lambda values: np.add.reduceat(values[codes], starts)
-        return pa.table({
-            id_col: row["ids"].values, "trained": row["trained"].values, "n_tokens": lengths,
-            "n_known": each((counts > 0).astype(np.int64)), "train_tokens": np.full(len(lengths), train_tokens),
-            "base_score": each(base), "score": log_likelihoods(model, classes[codes], lengths) + each(within)})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, trained, lengths, codes, classes, counts in zip(*batch.columns):
+                codes, lengths = _unpack(codes.as_py()), lengths.values.to_numpy()
+                classes, counts = classes.values.to_numpy(), counts.values.to_numpy()
+                starts = np.cumsum(lengths) - lengths
+                within = np.log10((counts + 1) / class_words[classes])
+                base = np.log10((counts + 1) / (train_tokens + train_words + 1))
+                each = lambda values: np.add.reduceat(values[codes], starts)
+                yield pa.RecordBatch.from_pydict({
+                    id_col: ids.values, "trained": trained.values, "n_tokens": lengths,
+                    "n_known": each((counts > 0).astype(np.int64)), "train_tokens": np.full(len(lengths), train_tokens),
+                    "base_score": each(base), "score": log_likelihoods(model, classes[codes], lengths) + each(within)})
 
     return run
 
 
-def _fit(blocks: DataFrame, frequency: np.ndarray, states: int, rounds: int) -> HiddenMarkov:
+def _fit(sequences: DataFrame, frequency: np.ndarray, states: int, rounds: int) -> HiddenMarkov:
     draw = np.random.default_rng(SEED)
     emit = frequency[:, None] * draw.uniform(0.5, 1.5, (len(frequency), states))
     move = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     model = HiddenMarkov(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
-    sequences = blocks.select("trained", "lengths", "codes", "classes")
+    middle = model.start
     for _ in range(rounds):
-        total = add_up(sequences.mapInArrow(_train(model), SUMS_SCHEMA))
+        total = add_up(sequences.mapInArrow(_train(model, middle), SUMS_SCHEMA))
         emitted, moves, begun = np.split(total, [len(frequency), len(frequency) + states], axis=1)
         emitted = emitted + PRIOR_WORDS * frequency
-        moves, begun = moves + 0.1, begun[:, 0] + 0.1
-        model = HiddenMarkov(begun / begun.sum(), moves / moves.sum(axis=1, keepdims=True),
+        moves, begun = moves + 0.1, begun + 0.1
+        start, middle = (begun / begun.sum(axis=0)).T
+        model = HiddenMarkov(start, moves / moves.sum(axis=1, keepdims=True),
                              (emitted / emitted.sum(axis=1, keepdims=True)).T.copy())
     return model
 
@@ -227,26 +243,37 @@ def score_texts(
     kind = rows.schema[ident].dataType
     blocks = stage(rows.mapInArrow(_blocks(to_arrow_type(kind)), (
         f"block long, ids array<{kind.simpleString()}>, trained array<boolean>, lengths array<long>, codes binary, "
-        "words array<binary>, classes array<int>, counts array<long>")), "blocks")
-    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "classes", "counts")).alias("place", "w"))
-    same = Window.partitionBy("word")  # a word has one row per block at most
-    counted = stage(words.select("block", "place", F.col("w.words").alias("word"), F.col("w.classes").alias("class"),
-                                 F.col("w.counts").alias("n"))
-                    .select("block", "place", "class", F.sum("n").over(same).alias("total"),
-                            (F.col("block") == F.min("block").over(same)).alias("first")), "words")
-    known = counted.where("first AND total > 0").groupBy("class").agg(F.sum("total"), F.count(F.lit(1))).collect()
-    tokens, types = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-    for at, n, distinct in known:  # one row per class
-        tokens[at], types[at] = n, distinct
-    class_words = tokens + types + 1
-    model = _fit(blocks, class_words / class_words.sum(), states, rounds)
+        "words array<binary>, counts array<long>")), "blocks")
+    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
+    listed = listed.select("block", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
+    totals = stage(listed.groupBy("word").agg(F.sum("n").alias("totals")), "words")
+    n_tokens, n_types = totals.agg(F.coalesce(F.sum("totals"), F.lit(0)), F.count_if(F.col("totals") > 0)).first()
+
+    # By their share there are at most OWN_CLASSES frequent words, so one task can number them.
+    frequent = totals.where((F.col("totals") > 0) & (F.col("totals") * OWN_CLASSES >= n_tokens))
+    number = F.row_number().over(Window.orderBy(F.desc("totals"), "word")) - 1
+    frequent = F.broadcast(stage(frequent.withColumn("classes", number), "frequent-words"))
+    shared = F.pmod(F.xxhash64("word"), F.lit(SHARED_CLASSES)).cast("int") + OWN_CLASSES
+    others = totals.join(frequent, "word", "left_anti").withColumn("classes", shared)
+    class_words = np.repeat([0, 1], [OWN_CLASSES, SHARED_CLASSES])  # unseen words of a shared class are one word
+    known = frequent.unionByName(others).where("totals > 0").groupBy("classes").agg(F.sum(F.col("totals") + 1))
+    for at, n in known.collect():  # one row per class
+        class_words[at] += n
+
+    # Frequent words are in nearly every block; they get their class without a shuffle by word.
+    listed = listed.drop("n")
+    located = listed.join(frequent, "word").unionByName(listed.join(frequent, "word", "left_anti").join(others, "word"))
+    sequences = blocks.drop("words", "counts")
+    schema = T.StructType([*sequences.schema]).add("classes", T.ArrayType(T.IntegerType())).add("totals", T.ArrayType(T.LongType()))
+    located = located.select(F.col("block").alias("of_block"), "place", "classes", "totals")
+    sequences = stage(sequences.groupBy("block").cogroup(located.groupBy("of_block"))
+                      .applyInArrow(_with_classes, schema), "sequences")
+    model = _fit(sequences.select("trained", "lengths", "codes", "classes"), class_words / class_words.sum(), states, rounds)
     schema = docs.select(names.col(id_col)).schema.add("trained", "boolean")
     for column in ("n_tokens", "n_known", "train_tokens"):
         schema = schema.add(column, "long")
     schema = schema.add("base_score", "double").add("score", "double")
-    scorer = _score(model, class_words, int(tokens.sum()), int(types.sum()), id_col)
-    return (blocks.drop("words", "counts").groupBy("block")
-            .cogroup(counted.select("block", "place", "total").groupBy("block")).applyInArrow(scorer, schema))
+    return sequences.drop("block").mapInArrow(_score(model, class_words, n_tokens, n_types, id_col), schema)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
