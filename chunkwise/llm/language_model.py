@@ -63,7 +63,8 @@ def _blocks(id_type: pa.DataType):
             codes, lengths = np.concatenate(codes), np.array(lengths, np.int64)
             used = codes[np.repeat(trained, lengths)]
             counts = np.bincount(used, minlength=len(known))
-            words = [xxhash.xxh3_128_digest(w) for w in known]  # short, however long the word
+            # A word of 16 bytes or more is known by its digest, which has 16.
+            words = [w if len(w) < 16 else xxhash.xxh3_128_digest(w) for w in known]
             columns = [pa.array([block], pa.int64()), pa.array([ids], pa.list_(id_type)), pa.array([trained]),
                        pa.array([lengths]), pa.array([zstandard.compress(codes.tobytes(), 1)]),
                        pa.array([words], pa.list_(pa.binary())), pa.array([counts])]
