@@ -138,7 +138,8 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = K, id_col: str
     every_row, every_column = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in counts)
     asked = stage(asked.select(F.monotonically_increasing_id().alias("key"), row.alias("row"), "*"), "queries")
     asked = asked.toDF("key", "row", "query_ids", "queries").withColumn("column", every_column)
-    pairs = offered.withColumn("column", column).withColumn("row", every_row).join(asked, ["row", "column"])
+    # Spark would judge the queries by their size before they are copied to every column, and broadcast all copies.
+    pairs = offered.withColumn("column", column).withColumn("row", every_row).join(asked.hint("merge"), ["row", "column"])
     found = pairs.select("key", "query_ids", "queries", "ids", "vectors").mapInArrow(
         _search(width, k), "block long, place long, query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("block", "place").orderBy(F.desc("score"), "vec_id"))

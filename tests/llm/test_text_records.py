@@ -120,3 +120,11 @@ def test_damaged_records_are_refused():
     assert list(warc.read_frames(frame + warc.EMPTY_FRAME.encode() + frame)) == [record, record]
     with pytest.raises(ValueError):
         list(warc.read_frames(frame[:-9]))
+
+
+def test_blocks_are_not_broadcast(spark):
+    table = spark.range(100).selectExpr("id AS vec_id", "array(id, 1) AS embedding")
+    found = topk.top_matches(table.where("vec_id BETWEEN 1 AND 5"), table, k=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan  # every column of the grid has its copy of the queries
+    assert {r.vec_id for r in found.collect()} == {98, 99}
