@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +38,14 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
     The table is unpivoted to ``(column_name, value)`` and counted per value
     first, so partial aggregation folds repeats before the shuffle and each
-    column's distinct count is a plain count of its value groups. Every column
-    has a row, also when the table is empty.
+    column's distinct count is a plain count of its value groups. Columns are
+    read one by one, so a task holds the values of one column only; a table that
+    is costly to compute should be written first. Every column has a row, also
+    when the table is empty.
     """
     cols = list(columns) if columns is not None else df.columns
-    cells = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), names.col(c).cast("string").alias("value")) for c in cols])
-        ).alias("cell")
-    ).select("cell.*")
+    cells = reduce(
+        DataFrame.union, (df.select(F.lit(c).alias("column_name"), names.col(c).cast("string").alias("value")) for c in cols))
     per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     value = F.col("value")
     profile = per_value.groupBy("column_name").agg(

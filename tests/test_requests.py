@@ -77,3 +77,8 @@ def test_seeded_plan(spark, sf01):
 def test_head_rows_edges(spark, sf001):
     assert R.first_requests(spark, sf001, 0).count() == 0
     assert R.first_requests(spark, sf001, 10**9).count() == R.requests(spark, sf001).count()
+
+
+def test_profile_reads_columns_one_by_one(spark, sf001):
+    plan = R.profile_columns(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<bbl:string>" in plan and "Generate" not in plan  # a task holds the values of one column
