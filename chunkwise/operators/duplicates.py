@@ -54,10 +54,14 @@ def bag_difference(
     rows = side(source, 1).unionByName(side(output, -1))
     # Hashing passes over nulls, so their places are hashed too.
     content = [*cols, *(c.isNull() for c in cols)]
-    rows = rows.withColumn("_group", F.pmod(F.xxhash64(*content), F.lit(ROW_GROUPS)).cast("int"))
-    signed = [F.col("_side") * h.cast("decimal(20,0)") for h in (F.xxhash64(*content), F.xxhash64(F.lit(1), *content))]
-    sums = rows.groupBy("_group").agg(F.sum("_side").alias("n"), *(F.sum(h).alias(f"h{i}") for i, h in enumerate(signed)))
-    changed = sums.where("n <> 0 OR h0 <> 0 OR h1 <> 0").select("_group")
+    group = lambda row_hash: F.pmod(row_hash, F.lit(ROW_GROUPS)).cast("int").alias("_group")
+    hashed = rows.select("_side", F.xxhash64(*content).alias("_h0"), F.xxhash64(F.lit(1), *content).alias("_h1"))
+    # Halves of 32 bits add up in a long without overflow, which is much faster than decimals.
+    halves = [half for h in ("_h0", "_h1") for half in (F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(h, 32))]
+    sums = hashed.select(group(F.col("_h0")), "_side", *(F.col("_side") * half for half in halves))
+    sums = sums.toDF("_group", "n", "a", "b", "c", "d").groupBy("_group").agg(*(F.sum(s).alias(s) for s in "nabcd"))
+    changed = sums.where("n <> 0 OR a <> 0 OR b <> 0 OR c <> 0 OR d <> 0").select("_group")
+    rows = rows.select("*", group(F.xxhash64(*content)))
     return (
         rows.join(F.broadcast(changed), "_group", "left_semi")
         .groupBy(*cols)

@@ -26,3 +26,10 @@ def test_only_rows_of_differing_groups_are_shuffled(spark):
     assert [tuple(r)[:1] + tuple(r)[2:] for r in found.collect()] == [(7, 1, 0)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join LeftSemi") > plan.index("Aggregate [id")  # the selection lies below the grouping of rows
+
+
+def test_group_sums_are_plain_integers(spark):
+    left = spark.range(1000).selectExpr("id", "cast(id AS string) AS text")
+    found = bag_difference(left, left.union(left.where("id = 5")))
+    assert "decimal" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(5, "5", 1, 2)]
